@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colloquy.operators import activity, engagement, integrity, lookups, names, relations
+from colloquy.operators import activity, communities, engagement, integrity, lookups, names, relations, threads
+from colloquy.plans import changes
 from colloquy.sources.forum import Forum
 
 
@@ -225,3 +226,63 @@ def cross_question_replies(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_interactions(spark: SparkSession, root: str) -> DataFrame:
     return activity.reply_interactions(_forum(spark, root))
+
+
+# --- reply threads and communities ---
+
+def reply_thread_roots(spark: SparkSession, root: str) -> DataFrame:
+    return threads.reply_thread_roots(_forum(spark, root))
+
+
+def reply_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return threads.reply_cycles(_forum(spark, root))
+
+
+def reply_descendants(spark: SparkSession, root: str) -> DataFrame:
+    return threads.reply_descendants(_forum(spark, root))
+
+
+def thread_depth_stats(spark: SparkSession, root: str) -> DataFrame:
+    return threads.thread_depth_stats(_forum(spark, root))
+
+
+def engagement_components(spark: SparkSession, root: str) -> DataFrame:
+    return communities.engagement_components(_forum(spark, root))
+
+
+# --- change tables ---
+
+def latest_changes(spark: SparkSession, root: str) -> DataFrame:
+    return changes.latest_changes(_forum(spark, root))
+
+
+def late_changes(spark: SparkSession, root: str) -> DataFrame:
+    return changes.late_changes(_forum(spark, root))
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    return changes.assign_ids(_forum(spark, root))
+
+
+def insert_rows(spark: SparkSession, root: str) -> DataFrame:
+    return changes.insert_rows(_forum(spark, root))
+
+
+def update_rows(spark: SparkSession, root: str) -> DataFrame:
+    return changes.update_rows(_forum(spark, root))
+
+
+def apply_user_changes(spark: SparkSession, root: str) -> DataFrame:
+    return changes.apply_user_changes(_forum(spark, root))
+
+
+def apply_question_changes(spark: SparkSession, root: str) -> DataFrame:
+    return changes.apply_question_changes(_forum(spark, root))
+
+
+def apply_reply_changes(spark: SparkSession, root: str) -> DataFrame:
+    return changes.apply_reply_changes(_forum(spark, root))
+
+
+def rejected_change_batches(spark: SparkSession, root: str) -> DataFrame:
+    return changes.rejected_change_batches(_forum(spark, root))
