@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colloquy.operators import activity, communities, engagement, integrity, lookups, names, relations, threads
-from colloquy.plans import changes
+from colloquy.operators import (
+    activity, communities, engagement, integrity, lookups, names, relations, sketches, threads,
+)
+from colloquy.plans import changes, imports, snapshot
+from colloquy.session import scratch_path
+from colloquy.streaming import counts, leaderboard, saves
 from colloquy.sources.forum import Forum
 
 
@@ -286,3 +290,69 @@ def apply_reply_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_change_batches(spark: SparkSession, root: str) -> DataFrame:
     return changes.rejected_change_batches(_forum(spark, root))
+
+
+# --- imports, snapshots and exports ---
+# Jobs that publish tables write under a fresh folder in the session's shared
+# checkpoint folder and return what they read back; the operators in
+# colloquy.plans take the output folder as an argument.
+
+def import_questions(spark: SparkSession, root: str) -> DataFrame:
+    return imports.import_questions(_forum(spark, root))
+
+
+def import_likes(spark: SparkSession, root: str) -> DataFrame:
+    return imports.import_likes(_forum(spark, root))
+
+
+def clean_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return snapshot.publish_clean_snapshot(_forum(spark, root), scratch_path(spark, "clean_snapshot"))
+
+
+def reply_feed_export(spark: SparkSession, root: str) -> DataFrame:
+    return snapshot.publish_reply_feed(_forum(spark, root), scratch_path(spark, "reply_feed"))
+
+
+def reset_tables(spark: SparkSession, root: str) -> DataFrame:
+    return snapshot.reset_tables(spark, root, scratch_path(spark, "reset_tables"))
+
+
+def read_table(spark: SparkSession, root: str) -> DataFrame:
+    return snapshot.read_table(spark, root, "users")
+
+
+# --- approximate answers ---
+
+def approx_distinct_likers(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_likers(_forum(spark, root))
+
+
+def approx_engaged_users(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_engaged_users(_forum(spark, root))
+
+
+def approx_like_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_like_quantiles(_forum(spark, root))
+
+
+def approx_most_liked(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_most_liked(_forum(spark, root), 10)
+
+
+# --- streams (run over everything available, then report the final state) ---
+
+def stream_like_counts(spark: SparkSession, root: str) -> DataFrame:
+    return counts.run_link_counts(spark, root, "question_likes", scratch_path(spark, "stream_like_counts"))
+
+
+def stream_follow_counts(spark: SparkSession, root: str) -> DataFrame:
+    return counts.run_link_counts(spark, root, "question_follows", scratch_path(spark, "stream_follow_counts"))
+
+
+def stream_most_liked(spark: SparkSession, root: str) -> DataFrame:
+    questions = _forum(spark, root).questions
+    return leaderboard.run_most_liked(spark, root, questions, scratch_path(spark, "stream_most_liked"))
+
+
+def stream_apply_user_changes(spark: SparkSession, root: str) -> DataFrame:
+    return saves.run_user_saves(spark, root, root, scratch_path(spark, "stream_apply_user_changes"))

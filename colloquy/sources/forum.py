@@ -31,6 +31,12 @@ class Forum:
         """A forum over given DataFrames; tables not given are empty."""
         return cls(spark, root=None, frames=frames)
 
+    def replace(self, **frames: DataFrame) -> "Forum":
+        """A forum like this one with some tables replaced by the given DataFrames."""
+        merged = dict(self._frames)
+        merged.update(frames)
+        return Forum(self.spark, root=self.root, frames=merged)
+
     def raw(self, table: str) -> DataFrame:
         """Every row of `table` as delivered, with the declared schema."""
         if table not in self._frames:

@@ -68,7 +68,7 @@ _checked: dict = {}
 def read_raw(spark: SparkSession, root: str, table: str, *, check: bool = True) -> DataFrame:
     """All rows of the newest version of a forum table, copies included, with the declared schema.
 
-    The file's own schema is compared with the declared one first (a footer read, no job),
+    The file's own schema is compared with the declared one first (a footer read, cached per file),
     so a file with other column names or types fails instead of yielding nulls.
     """
     declared = S.ALL_SCHEMAS[table]
@@ -118,3 +118,11 @@ def write_side_table(df: DataFrame, root: str, name: str) -> str:
     path = files.join(table_dir(root, name), f"v={n}")
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def read_side(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The newest version of a report, quarantine or log table."""
+    path = newest_path(spark, root, name)
+    if path is None:
+        raise FileNotFoundError(f"no table {name!r} under {root}")
+    return spark.read.parquet(path)
