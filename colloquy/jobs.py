@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from colloquy.operators import (
-    activity, communities, engagement, integrity, lookups, names, relations, sketches, threads,
+    activity, communities, engagement, integrity, lookups, names, relations, similarity, sketches, threads,
 )
 from colloquy.plans import changes, imports, snapshot
 from colloquy.session import scratch_path
@@ -356,3 +356,13 @@ def stream_most_liked(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_apply_user_changes(spark: SparkSession, root: str) -> DataFrame:
     return saves.run_user_saves(spark, root, root, scratch_path(spark, "stream_apply_user_changes"))
+
+
+# --- overlap between liked sets ---
+
+def co_liked_questions(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.co_liked_questions(_forum(spark, root), 5)
+
+
+def similar_users(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.similar_users(_forum(spark, root), 5)
