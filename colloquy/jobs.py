@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from colloquy.operators import (
-    activity, communities, engagement, integrity, lookups, names, relations, similarity, sketches, threads,
+    activity, communities, engagement, integrity, lookups, names, recommend, relations, similarity, sketches,
+    threads,
 )
-from colloquy.plans import changes, imports, snapshot
+from colloquy.plans import changes, imports, refresh, snapshot
 from colloquy.session import scratch_path
 from colloquy.streaming import counts, leaderboard, saves
 from colloquy.sources.forum import Forum
@@ -366,3 +367,13 @@ def co_liked_questions(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_users(spark: SparkSession, root: str) -> DataFrame:
     return similarity.similar_users(_forum(spark, root), 5)
+
+
+# --- recommendations and the scheduled refresh ---
+
+def question_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.question_recommendations(_forum(spark, root), 10)
+
+
+def forum_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.forum_refresh(spark, root, scratch_path(spark, "forum_refresh"))

@@ -98,3 +98,16 @@ def run_link_counts(spark: SparkSession, source: str, table: str, work: str) ->
     for q in start_link_counts(spark, source, table, out, checkpoint):
         q.awaitTermination()
     return link_counts_table(spark, out, table)
+
+
+# --- Reference SQL (DuckDB): the final counts once the whole table has arrived. ---
+
+STREAM_LIKE_COUNTS_SQL = """
+SELECT question_id, count(DISTINCT id) AS num_likes, count(DISTINCT user_id) AS likers
+FROM question_likes WHERE question_id IS NOT NULL AND user_id IS NOT NULL GROUP BY question_id
+"""
+
+STREAM_FOLLOW_COUNTS_SQL = """
+SELECT question_id, count(DISTINCT id) AS num_follows, count(DISTINCT user_id) AS followers
+FROM question_follows WHERE question_id IS NOT NULL AND user_id IS NOT NULL GROUP BY question_id
+"""

@@ -60,3 +60,17 @@ def run_most_liked(spark: SparkSession, source: str, questions: DataFrame, work:
     out = files.join(work, "out")
     start_most_liked(spark, source, questions, out, files.join(work, "checkpoint"), n).awaitTermination()
     return current_leaders(spark, out)
+
+
+# --- Reference SQL (DuckDB): the final top ten once every like has arrived. ---
+
+STREAM_MOST_LIKED_SQL = """
+WITH c AS (
+  SELECT q.id, q.title, count(DISTINCT l.id) AS num_likes
+  FROM (SELECT DISTINCT id, title FROM questions WHERE id IS NOT NULL) q
+  JOIN question_likes l ON l.question_id = q.id AND l.user_id IS NOT NULL
+  GROUP BY q.id, q.title
+)
+SELECT CAST(row_number() OVER (ORDER BY num_likes DESC, id) AS INTEGER) AS rank, id, title, num_likes
+FROM c ORDER BY num_likes DESC, id LIMIT 10
+"""
