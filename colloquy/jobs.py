@@ -233,6 +233,10 @@ def reply_interactions(spark: SparkSession, root: str) -> DataFrame:
     return activity.reply_interactions(_forum(spark, root))
 
 
+def author_reach(spark: SparkSession, root: str) -> DataFrame:
+    return activity.author_reach(_forum(spark, root))
+
+
 # --- reply threads and communities ---
 
 def reply_thread_roots(spark: SparkSession, root: str) -> DataFrame:
