@@ -48,25 +48,21 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
     state = _persist(state)
     finished_parts = [state.where(F.col("label").isNotNull())]
     active = state.where(F.col("label").isNull())
-    active = _persist(active)
     lookup = state
-    while True:
-        if active.isEmpty():
-            break
+    while not active.isEmpty():
         hop = lookup.select(
             F.col("id").alias("target"), F.col("target").alias("_t2"),
             F.col("steps").alias("_s2"), F.col("label").alias("_l2"),
         )
-        jumped = active.join(hop, "target", "inner").select(
+        jumped = _persist(active.join(hop, "target", "inner").select(
             "id", F.col("_t2").alias("target"), (F.col("steps") + F.col("_s2")).alias("steps"),
             F.col("_l2").alias("label"),
-        )
-        jumped = _persist(jumped)
+        ))
         done_now = jumped.where(F.col("label").isNotNull())
+        active = jumped.where(F.col("label").isNull())
         if done_now.isEmpty():
             break
         finished_parts.append(done_now)
-        active = _persist(jumped.where(F.col("label").isNull()))
         lookup = _union(finished_parts).unionByName(active)
     finished = _union(finished_parts).select(
         "id", F.col("target").alias("end_id"), F.col("label").alias("end_label"), "steps"
@@ -159,10 +155,9 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def _stable(e: DataFrame) -> bool:
     """True when every node is a star leaf or centre: a node with a smaller neighbour has
-    exactly one neighbour, and that neighbour has no smaller neighbour."""
+    exactly one, and that neighbour has no smaller neighbour.  One job."""
     smaller = e.where(F.col("v") < F.col("u"))
     leaves = smaller.groupBy("u").agg(F.count(F.lit(1)).alias("k"), F.min("v").alias("c"))
-    if not leaves.where(F.col("k") > 1).isEmpty():
-        return False
-    centres_with_smaller = smaller.select(F.col("u").alias("c")).distinct()
-    return leaves.join(centres_with_smaller, "c", "inner").isEmpty()
+    centres_with_smaller = smaller.select(F.col("u").alias("c"), F.lit(True).alias("_has")).distinct()
+    broken = leaves.join(centres_with_smaller, "c", "left").where((F.col("k") > 1) | F.col("_has").isNotNull())
+    return broken.isEmpty()

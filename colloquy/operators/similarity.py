@@ -28,7 +28,7 @@ from colloquy.functions.ranking import check_n
 from colloquy.operators.ranking_helpers import top_k_per
 from colloquy.sources.forum import Forum
 
-BLOCK_SIZE = 4096
+BLOCK_SIZE = 1024
 PAIRS_PER_STEP = 8_000_000
 
 
