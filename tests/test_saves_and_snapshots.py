@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +141,25 @@ def test_published_versions_and_schema_checks(spark, scratch):
     assert sorted((r.table_name, r.row_count) for r in counts) == sorted((t, 0) for t in S.STORED_TABLES)
     assert store.versions(spark, scratch, "users") == [1, 2, 3]
     assert spark.read.parquet(f"{scratch}/users/v=2").count() == 2
+
+
+def test_inserted_before_matches_a_sequential_fold(spark):
+    rng = np.random.default_rng(7)
+    n = 400
+    bad = (rng.random(n) < 0.1).astype(int)
+    inserts = rng.integers(0, 4, n)
+    # Most batches need parents from the batches just before them, so acceptance
+    # propagates across many range boundaries.
+    need = np.maximum(0, np.arange(n) * 2 + rng.integers(-6, 3, n))
+    need[rng.random(n) < 0.3] = 0
+    batch_ids = rng.permutation(np.arange(10, 10 + 3 * n, 3))
+    summary = spark.createDataFrame(
+        pd.DataFrame({"batch_id": batch_ids, "_bad": bad, "_inserts": inserts, "_need": need})
+    ).repartition(5)
+    got = {r.batch_id: r._inserted_before for r in changes.inserted_before(summary).collect()}
+    expected, done = {}, 0
+    for b, x, k, nd in sorted(zip(batch_ids.tolist(), bad.tolist(), inserts.tolist(), need.tolist())):
+        expected[b] = done
+        if not x and nd <= done + k:
+            done += k
+    assert got == expected
