@@ -112,10 +112,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     aggregation and one join, with partial aggregation absorbing very high-degree nodes.
     Returns (node, component) for every node that appears in `edges`.
     """
-    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
-    e = e.where(F.col("u") != F.col("v")).unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    e = e.where(F.col("u") != F.col("v")).distinct()
-    nodes = edges.select(F.col("src").alias("n")).unionByName(edges.select(F.col("dst").alias("n"))).where("n IS NOT NULL").distinct()
+    raw = _persist(edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where("u IS NOT NULL AND v IS NOT NULL"))
+    e = raw.where(F.col("u") != F.col("v"))
+    e = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    nodes = raw.select(F.col("u").alias("n")).unionByName(raw.select(F.col("v").alias("n"))).distinct()
     e = _persist(e)
     while not _stable(e):
         e = _persist(_large_star(e))

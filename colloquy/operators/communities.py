@@ -39,7 +39,7 @@ def engagement_components(forum: Forum) -> DataFrame:
     ]
     pairs = reduce(lambda a, b: a.unionByName(b), links).where(
         "user_id IS NOT NULL AND question_id IS NOT NULL"
-    ).distinct()
+    )
     pairs = pairs.join(users, "user_id", "left_semi").join(questions, "question_id", "left_semi")
     edges = pairs.select(_user_node("user_id").alias("src"), _question_node("question_id").alias("dst"))
     labels = chains.connected_components(edges)
