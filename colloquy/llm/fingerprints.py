@@ -9,7 +9,6 @@ by a bit mixer; any stretch of the run is fingerprinted from two prefix sums.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 _WORD = 2**64
@@ -60,24 +59,6 @@ class Prefix:
         return mix((self._sums[length:] - self._sums[:n]) * self._down[:n] + np.uint64(length))
 
 
-def text_buffer(column) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column as one run, and the offsets of its texts (one more
-    than there are rows).  A null text is empty."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-        if isinstance(column, pa.ChunkedArray):
-            column = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], pa.string())
-    if column.null_count:
-        column = column.fill_null("")
-    if len(column) == 0:
-        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
-    kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
-    _, offsets, data = column.buffers()
-    at = np.frombuffer(offsets, kind)[column.offset : column.offset + len(column) + 1].astype(np.int64)
-    run = np.frombuffer(data, np.uint8)[at[0] : at[-1]] if data is not None else np.zeros(0, np.uint8)
-    return run, at - at[0]
-
-
 def _members(pattern_bytes) -> np.ndarray:
     table = np.zeros(256, bool)
     table[list(pattern_bytes)] = True

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from colloquy.llm import exchange
 from colloquy.llm import fingerprints as fp
+from colloquy.llm.columns import text_buffer
 
 #: Words of the short phrase by which equal windows are first recognized.
 SEED_WORDS = 8
@@ -26,7 +27,7 @@ class _Shard:
     """The words of a shard's documents as fingerprints, in one run."""
 
     def __init__(self, table: pa.Table):
-        self.run, self.offsets = fp.text_buffer(table["text"])
+        self.run, self.offsets = text_buffer(table["text"])
         self.starts, self.ends, self.first_word = fp.word_bounds(self.run, self.offsets, fp.NOT_SPACE)
         self.words = fp.word_fingerprints(self.run, self.starts, self.ends)
 
