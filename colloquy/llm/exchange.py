@@ -70,8 +70,8 @@ def ask(shard: int, round_: int, buckets: int, keys: np.ndarray, extra: np.ndarr
 def answers(asked: DataFrame, decide: Callable) -> DataFrame:
     """Send each bucket's entries through `decide`, and its flags back to the shards.
 
-    `decide(table, sizes)` gets the bucket's rows and the entries of each, and returns one
-    unsigned byte per entry.
+    `decide(table, sizes)` gets the bucket's rows, all of one round, and the entries of
+    each, and returns one unsigned byte per entry.
     """
 
     def bucket(table: pa.Table) -> pa.Table:

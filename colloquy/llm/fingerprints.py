@@ -14,6 +14,8 @@ _BASE = 0x9E3779B97F4A7C15
 _WORD = 2**64
 #: Positions for which prefix sums are held at a time; bounds the memory of a task.
 SEGMENT = 1 << 20
+#: Bits that hold a place within a segment and the windows that reach beyond it.
+PLACE_BITS = 22
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -106,6 +108,20 @@ def word_fingerprints(run: np.ndarray, starts: np.ndarray, ends: np.ndarray, low
     return out
 
 
+def stretches(run: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprints of the stretches of `length` bytes at ascending starts."""
+    out = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        low = int(starts[first])
+        last = int(np.searchsorted(starts, low + SEGMENT))
+        at = starts[first:last] - low
+        prefix = Prefix(BYTE_SYMBOLS[run[low : int(starts[last - 1]) + length]])
+        out[first:last] = prefix.of(at, at + length)
+        first = last
+    return out
+
+
 def starts_inside(offsets: np.ndarray, length: int, low: int, high: int) -> np.ndarray:
     """For positions low..high of a run, whether a window of `length` that starts there
     ends within the same text."""
@@ -126,7 +142,7 @@ def anchors(grams: np.ndarray, width: int) -> np.ndarray:
     n = len(grams)
     if n < width:
         return np.zeros(0, np.int64)
-    bits = np.uint64(max(1, int(n).bit_length()))
+    bits = np.uint64(PLACE_BITS)  # the same for any n, so that equal windows compare equal bits
     low = (grams >> bits << bits) | np.arange(n, dtype=np.uint64)
     span = 1
     while span * 2 <= width:

@@ -147,13 +147,13 @@ def remove_recurring_passages(docs: DataFrame, length: int = 35) -> DataFrame:
         raise ValueError(f"length must exceed {SEED_WORDS} words")
     dealt, buckets = exchange.sharded(docs)
 
-    def ask_seeds(key, table: pa.Table) -> pa.Table:
+    def ask_seeds(table: pa.Table) -> pa.Table:
         keys, more = _seed_keys(_Shard(table), length, SEED_WORDS)
-        return exchange.ask(key[0].as_py(), 1, buckets, keys, more, short=True)
+        return exchange.ask(table["shard"][0].as_py(), 1, buckets, keys, more, short=True)
 
-    def ask_windows(key, table: pa.Table, answer: pa.Table) -> pa.Table:
+    def ask_windows(table: pa.Table, answer: pa.Table) -> pa.Table:
         keys, more = _counted(_candidates(_Shard(table), answer, length, SEED_WORDS)[1])
-        return exchange.ask(key[0].as_py(), 2, buckets, keys, more)
+        return exchange.ask(table["shard"][0].as_py(), 2, buckets, keys, more)
 
     def remove(table: pa.Table, answer: pa.Table) -> pa.Table:
         shard = _Shard(table)
