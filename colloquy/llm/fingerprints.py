@@ -53,6 +53,12 @@ class Prefix:
         raw = (self._sums[ends] - self._sums[starts]) * self._down[starts]
         return mix(raw + (ends - starts).astype(np.uint64))
 
+    def without(self, starts: np.ndarray, gaps: np.ndarray, after: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Fingerprints of stretches that lack the symbols from `gaps` to `after`."""
+        head = (self._sums[gaps] - self._sums[starts]) * self._down[starts]
+        tail = (self._sums[ends] - self._sums[after]) * self._down[starts + after - gaps]
+        return mix(head + tail + (ends - starts - after + gaps).astype(np.uint64))
+
     def windows(self, length: int) -> np.ndarray:
         """Fingerprints of all windows of `length` symbols, by start."""
         n = len(self._sums) - length
