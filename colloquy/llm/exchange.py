@@ -29,8 +29,9 @@ ASK_ARROW = pa.schema([
 ])
 
 
-def sharded(docs: DataFrame) -> tuple[DataFrame, int]:
+def sharded(docs: DataFrame, carried: list[str] | None = None) -> tuple[DataFrame, int]:
     """The documents' (shard, doc_id, text), dealt by document, and the number of shards.
+    Columns in `carried` travel along in the struct `rest`.
 
     The number follows the bytes of text, and is at least the session's number of
     shuffle partitions.  Documents without an id are dealt by their text.
@@ -39,7 +40,8 @@ def sharded(docs: DataFrame) -> tuple[DataFrame, int]:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
     key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    dealt = docs.select(F.pmod(key, F.lit(shards)).cast("int").alias("shard"), F.col("doc_id").cast("long"), "text")
+    rest = [F.struct(*carried).alias("rest")] if carried else []
+    dealt = docs.select(F.pmod(key, F.lit(shards)).cast("int").alias("shard"), F.col("doc_id").cast("long"), F.col("text").cast("string"), *rest)
     return dealt.repartition(shards, "shard"), shards
 
 

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from colloquy.llm import exchange
 from colloquy.llm import fingerprints as fp
@@ -210,12 +211,13 @@ def _keep(table: pa.Table, repeats: pa.Table) -> pa.Table:
             ended = raw[lines.offsets[i + 1] - 1] == 0x0A
             texts.append((left if ended else left.removesuffix(b"\n")).decode())
     n = len(lines.offsets) - 1
-    return pa.table([
+    kept = pa.table([
         table["doc_id"], pa.array(np.bincount(lines.doc, minlength=n)), pa.array(np.bincount(lines.doc[drop], minlength=n)), pa.array(texts, pa.string()),
     ], names=["doc_id", "n_lines", "n_removed", "text"])
+    return kept.append_column("rest", table["rest"]) if "rest" in table.column_names else kept
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
     """Remove lines within one word of an earlier line, anywhere in the corpus.
 
     Lines end at \\n and are compared word by word as written, whatever the white space
@@ -226,10 +228,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Null texts stay null.  Rows with equal doc_id are ordered by shard only, so one of
     their copies of a line stays.  Rows without an id count as later than all others.
-    Other columns are ignored; an empty table gives an empty result.
+    Columns named in `carried` come back unchanged in the struct `rest`, others are ignored;
+    an empty table gives an empty result.
     """
     checkpoint_dir(docs.sparkSession)
-    dealt, buckets = exchange.sharded(docs)
+    dealt, buckets = exchange.sharded(docs, carried)
 
     def halves(table: pa.Table) -> pa.Table:
         return _ask_halves(table, buckets)
@@ -243,4 +246,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     known = known.unionByName(exchange.answers(asked, _decide))
     compared = by_shard.cogroup(known.groupBy("shard")).applyInArrow(_compare, COMPARED)
     repeats = _repeats(compared.checkpoint())
-    return by_shard.cogroup(repeats.groupBy("shard")).applyInArrow(_keep, KEPT)
+    kept = StructType.fromDDL(KEPT)
+    if carried:
+        kept = kept.add(dealt.schema["rest"])
+    return by_shard.cogroup(repeats.groupBy("shard")).applyInArrow(_keep, kept)

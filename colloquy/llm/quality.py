@@ -51,7 +51,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     Words end at ASCII white space.  n_dup_lines counts lines with a word that equal an
     earlier line of the text; n_repeat_words counts the words inside windows of WINDOW
     words that stand in the text twice or more.  The text, null read as empty, stays in
-    `_text` for the rules.
+    `_text` for the rules, and the whole row in `_row`.
     """
     words, grams, places = F.col("_words"), F.col("_grams"), F.col("_places")
     long = lambda c: c.cast("long")
@@ -67,7 +67,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         lambda seen: seen["n"],
     )
     return (
-        docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("_text"))
+        docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("_text"))
         .withColumn("_words", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t-\r]+")))
         .withColumn("_lines", lines)
         .withColumns({
@@ -104,6 +104,14 @@ def order_rules(measured: DataFrame, rules: list[Rule], rows: int = SAMPLE_ROWS)
         sample.unpersist()
 
 
+def _judged(docs: DataFrame, rules: list[Rule] | None, min_words: int, max_repeated: int) -> DataFrame:
+    measured = text_statistics(docs)
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
+    ordered = order_rules(measured, default_rules() if rules is None else rules)
+    rejected = reduce(lambda cascade, rule: cascade | F.coalesce(rule.rejects, F.lit(False)), ordered, failed)
+    return measured.withColumns({"base_failed": failed, "kept": ~rejected})
+
+
 def judge_quality(docs: DataFrame, rules: list[Rule] | None = None, min_words: int = 20, max_repeated: int = 30) -> DataFrame:
     """Statistics of every document and whether it is kept.
 
@@ -115,10 +123,13 @@ def judge_quality(docs: DataFrame, rules: list[Rule] | None = None, min_words: i
     input row.  Null and empty texts have no words and fail; repeated rows and null ids
     stay; other columns are ignored; an empty table gives an empty result.
     """
-    measured = text_statistics(docs)
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    ordered = order_rules(measured, default_rules() if rules is None else rules)
-    rejected = reduce(lambda cascade, rule: cascade | F.coalesce(rule.rejects, F.lit(False)), ordered, failed)
-    return measured.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~rejected).alias("kept"),
+    return _judged(docs, rules, min_words, max_repeated).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def keep_good_documents(docs: DataFrame, rules: list[Rule] | None = None, min_words: int = 20, max_repeated: int = 30) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `judge_quality` keeps."""
+    judged = _judged(docs, rules, min_words, max_repeated)
+    # A filter would be pushed below the statistics and repeat them all in its condition.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("_row"))))
