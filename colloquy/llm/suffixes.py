@@ -41,14 +41,24 @@ class _Anchors:
         self.length = length
         self.run, self.offsets = text_buffer(table["text"])
         self.ids = table["doc_id"].fill_null(_NO_ID).to_numpy()
-        parts = [self._segment(low) for low in range(0, len(self.run), fp.SEGMENT)]
+        bounds = self._segments()
+        parts = [self._segment(low, high) for low, high in zip(bounds, bounds[1:]) if low < high]
         none = np.zeros(0, np.int64)
         self.first, self.last, self.doc, self.gram, self.stretch = (
             [np.concatenate(x) for x in zip(*parts)] if parts else [none, none, none, none.view(np.uint64), none.view(np.uint64)]
         )
 
-    def _segment(self, low: int):
-        prefix = fp.Prefix(fp.BYTE_SYMBOLS[self.run[low : low + fp.SEGMENT + self.length - 1]])
+    def _segments(self) -> list[int]:
+        """Where segments begin: at a document, or in a long one a fixed number of bytes after
+        its start, so that stretches do not depend on the order of a shard's documents."""
+        bounds = [0]
+        for begin, end in zip(self.offsets.tolist(), self.offsets[1:].tolist()):
+            if end - bounds[-1] > fp.SEGMENT:
+                bounds += range(begin, end, fp.SEGMENT)
+        return [*bounds, len(self.run)]
+
+    def _segment(self, low: int, high: int):
+        prefix = fp.Prefix(fp.BYTE_SYMBOLS[self.run[low : high + self.length - 1]])
         grams = prefix.windows(GRAM)
         place = fp.anchors(grams, self.length - GRAM + 1)
         start = np.flatnonzero(fp.starts_inside(self.offsets, self.length, low, low + len(place)))
