@@ -72,7 +72,7 @@ def ask(shard: int, round_: int, buckets: int, keys: np.ndarray, extra: np.ndarr
 def answers(asked: DataFrame, decide: Callable) -> DataFrame:
     """Send each bucket's entries through `decide`, and its flags back to the shards.
 
-    `decide(table, sizes)` gets the bucket's rows, all of one round, and the entries of
+    `decide(table, sizes)` gets a bucket's rows of one round and the entries of
     each, and returns one unsigned byte per entry.
     """
 
@@ -84,7 +84,7 @@ def answers(asked: DataFrame, decide: Callable) -> DataFrame:
         parts = [flags[e - n : e].tobytes() for e, n in zip(ends, sizes)]
         return pa.table([table["shard"], table["bucket"], table["round"], pa.array(parts, pa.binary())], schema=ANSWER_ARROW)
 
-    return asked.groupBy("bucket").applyInArrow(bucket, ANSWER)
+    return asked.groupBy("bucket", "round").applyInArrow(bucket, ANSWER)
 
 
 def joined(table: pa.Table, column: str, kind: str) -> np.ndarray:

@@ -5,9 +5,10 @@ after emptying one gap: a line's neighbourhood is the line with each word taken
 the line itself with a gap at each place.  Lines that share such a variant are joined by
 its hash, compared with the earliest of them word by word, and removed if they match.
 
-A neighbourhood has twice as many variants as the line has words, so only lines send it
-that share their first or second half with a different line, which every pair within one
-edit does.  Exact copies meet under the hash of the whole line.
+Exact copies meet first, under the hash of the whole line, and leave the rest to the
+earliest.  A neighbourhood has twice as many variants as the line has words, so only lines
+send it that share their first or second half with a different line, which every pair
+within one edit does.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ NEAR_WORDS = 8
 COMPARED = "key long, earliest boolean, shard int, doc_id long, line long, words string"
 REPEATS = "shard int, doc_id long, line long"
 KEPT = "doc_id long, n_lines long, n_removed long, text string"
+#: What shards ask about: lines that share a half, exact copies, and shared variants.
+HALVES, COPIES, VARIANTS = 2, 3, 4
 _NO_ID = np.iinfo(np.int64).max
 _SEVERAL = np.uint64(2**64 - 1)
 
@@ -73,7 +76,7 @@ class _Lines:
         return np.concatenate(keys), np.tile(line, 4)
 
     def variants(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the distinct lines, and of the neighbourhoods of those in `near`."""
+        """Keys of the neighbourhoods of the distinct lines in `near`, and whose they are."""
         line = self.distinct[near]
         n = self.size[line]
         owner = np.repeat(np.arange(len(line)), 2 * n + 1)
@@ -83,7 +86,7 @@ class _Lines:
         gap = np.where(taken, gap, gap - n[owner])
         keys = self.prefix.without(first, first + gap, first + gap + taken, last)
         keys = fp.mix(keys ^ fp.mix(gap.astype(np.uint64) + np.uint64(1)))
-        return np.concatenate([self.hash[self.distinct], keys]), np.concatenate([np.arange(len(self.distinct)), near[owner]])
+        return keys, near[owner]
 
 
 def _ask_halves(table: pa.Table, buckets: int) -> pa.Table:
@@ -94,16 +97,20 @@ def _ask_halves(table: pa.Table, buckets: int) -> pa.Table:
     least, most = np.full(len(found), _SEVERAL), np.zeros(len(found), np.uint64)
     np.minimum.at(least, number, whose)
     np.maximum.at(most, number, whose)
-    return exchange.ask(lines.shard, 0, buckets, found, np.where(least == most, least, _SEVERAL))
+    return pa.concat_tables([
+        exchange.ask(lines.shard, HALVES, buckets, found, np.where(least == most, least, _SEVERAL)),
+        exchange.ask(lines.shard, COPIES, buckets, lines.hash[lines.distinct], None, lines.ids[lines.distinct]),
+    ])
 
 
 def _near(lines: _Lines, answer: pa.Table) -> np.ndarray:
-    """Distinct lines that share a half with another."""
+    """Distinct lines that share a half with another, and have no earlier copy."""
     keys, owner = lines.halves()
     if len(keys) == 0:
         return owner
     number = np.unique(keys, return_inverse=True)[1]
-    return np.unique(owner[exchange.flags_of(answer, 0)[number] > 0])
+    near = np.unique(owner[exchange.flags_of(answer, HALVES)[number] > 0])
+    return near[exchange.flags_of(answer, COPIES)[near] != 1]
 
 
 def _earliest(lines: _Lines, keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,15 +127,15 @@ def _ask_variants(table: pa.Table, answer: pa.Table, buckets: int) -> pa.Table:
     lines = _Lines(table)
     keys, owner = lines.variants(_near(lines, answer))
     row, _ = _earliest(lines, keys, owner)
-    return exchange.ask(lines.shard, 2, buckets, keys[row], None, lines.ids[lines.distinct[owner[row]]])
+    return exchange.ask(lines.shard, VARIANTS, buckets, keys[row], None, lines.ids[lines.distinct[owner[row]]])
 
 
 def _decide(table: pa.Table, sizes: np.ndarray) -> np.ndarray:
-    """For halves, whether different lines share one.  For variants, 1 if another shard has
+    """For halves, whether different lines share one.  For copies and variants, 1 if another shard has
     an earlier line, and 2 for the earliest of several."""
     keys = exchange.joined(table, "keys", "<u8")
     found, number, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    if table["round"][0].as_py() == 0:
+    if table["round"][0].as_py() == HALVES:
         whose = exchange.joined(table, "extra", "<u8")
         least, most = np.full(len(found), _SEVERAL), np.zeros(len(found), np.uint64)
         np.minimum.at(least, number, whose)
@@ -142,26 +149,28 @@ def _decide(table: pa.Table, sizes: np.ndarray) -> np.ndarray:
 
 
 def _compare(table: pa.Table, answer: pa.Table) -> pa.Table:
-    """Each distinct line that shares a variant with an earlier one, under that key, and
-    the earliest line of each such key."""
+    """Each distinct line that equals an earlier one or shares a variant with it, under that
+    key, and the earliest line of each such key."""
     lines = _Lines(table)
+    copies = exchange.flags_of(answer, COPIES)
+    every = np.arange(len(lines.distinct))
+    entries = [(lines.hash[lines.distinct[mine]], every[mine], earliest) for mine, earliest in ((copies == 1, False), (copies == 2, True))]
     keys, owner = lines.variants(_near(lines, answer))
-    rows = []
     if len(keys):
         row, number = _earliest(lines, keys, owner)
-        flags = exchange.flags_of(answer, 2)
+        flags = exchange.flags_of(answer, VARIANTS)
         local = owner[row][number] != owner
         later = np.flatnonzero((flags[number] == 1) | local)
         later = later[np.unique(owner[later], return_index=True)[1]]
         shared = flags == 2
         shared[number[local]] |= flags[number[local]] == 0
-        for entries, earliest in ((later, False), (row[shared], True)):
-            for entry in entries.tolist():
-                line = lines.distinct[owner[entry]]
-                rows.append((int(keys[entry].view(np.int64)), earliest, lines.shard, int(lines.ids[line]), int(lines.number[line]), lines.words(line)))
-    kinds = (pa.int64(), pa.bool_(), pa.int32(), pa.int64(), pa.int64(), pa.string())
-    names = [c.split()[0] for c in COMPARED.split(", ")]
-    return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=names)
+        entries += [(keys[later], owner[later], False), (keys[row[shared]], owner[row[shared]], True)]
+    key, which, earliest = (np.concatenate(x) for x in zip(*[(k, w, np.full(len(k), e)) for k, w, e in entries]))
+    line = lines.distinct[which]
+    return pa.table([
+        pa.array(key.view(np.int64)), pa.array(earliest.astype(bool)), pa.array(np.full(len(key), lines.shard, np.int32)),
+        pa.array(lines.ids[line]), pa.array(lines.number[line]), pa.array([lines.words(x) for x in line.tolist()], pa.string()),
+    ], names=[c.split()[0] for c in COMPARED.split(", ")])
 
 
 def within_one_edit(one: list[str], other: list[str]) -> bool:
