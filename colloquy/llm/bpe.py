@@ -2,15 +2,14 @@
 
 Most pairs of neighbouring bytes occur inside no token of the vocabulary.  Between such
 two bytes every encoding has a boundary, so the text may be cut there and the fragments
-encoded on their own.  Fragments are mostly single words, so a task encodes each
-distinct one once, however often it occurs, and concatenates the ids.
+encoded on their own and their ids concatenated.  Fragments of a bounded size keep the
+work on very long texts in proportion to their length.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,13 +19,13 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colloquy.llm.columns import portions, text_buffer
+from colloquy.llm.columns import portions
 
 #: How a byte-level tokenizer splits a text into words before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Fragments whose ids a Python worker remembers from one portion to the next.
-KNOWN_FRAGMENTS = 500_000
+#: Bytes after which a fragment ends at the next forced cut.
+FRAGMENT_BYTES = 1 << 14
 
 ENCODED = "doc_id long, n_tokens long, token_ids binary"
 DECODED = "doc_id long, n_tokens long, token_ids binary, decoded string"
@@ -72,7 +71,7 @@ def forced_cuts(tokens: list[bytes]) -> np.ndarray:
 
 
 class Codec:
-    """What a Python worker derives from a vocabulary file, and the fragments it has met."""
+    """What a Python worker derives from a vocabulary file."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
@@ -81,13 +80,12 @@ class Codec:
             raise ValueError("a byte-level tokenizer without normalizer and prefix space is needed")
         self.tokens = token_table(vocabulary)
         self.cuts = forced_cuts(self.tokens)
-        self.known: dict[bytes, bytes] = {}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {self.tokens[i]: i for i in spec["model"]["vocab"].values() if i not in self.special.values()}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        ranks = {self.tokens[i]: i for i in spec["model"]["vocab"].values() if i not in special.values()}
         made = [ranks[self._pair(m)] for m in spec["model"]["merges"]]
         if made != sorted(made):
             raise ValueError("ids must follow the order of the merges")
-        self._merge = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=self.special)
+        self._merge = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
     @staticmethod
     def _pair(merge) -> bytes:
@@ -95,17 +93,7 @@ class Codec:
         return bytes(of[c] for part in (merge.split(" ") if isinstance(merge, str) else merge) for c in part)
 
     def ids(self, fragment: bytes) -> bytes:
-        text = fragment.decode()
-        if any(s in text for s in self.special):
-            return array("I", self._merge.encode(text, allowed_special="all")).tobytes()
-        return array("I", self._merge.encode_ordinary(text)).tobytes()
-
-    def learn(self, fragments: list[bytes]) -> None:
-        """Encode the fragments that are not known yet."""
-        if len(self.known) > KNOWN_FRAGMENTS:
-            self.known.clear()
-        for fragment in set(fragments).difference(self.known):
-            self.known[fragment] = self.ids(fragment)
+        return self._merge.encode_to_numpy(fragment.decode(), allowed_special="all").tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -113,18 +101,32 @@ def codec(vocabulary: str) -> Codec:
     return Codec(vocabulary)
 
 
-def encode_texts(texts, vocabulary: str) -> list[bytes]:
-    """Token ids of each text of an Arrow column, as little-endian unsigned 32-bit integers."""
+def fragments(text: bytes, cuts: np.ndarray) -> Iterator[bytes]:
+    """A text in pieces that end at forced cuts."""
+    run, first = np.frombuffer(text, np.uint8), 0
+    while len(text) - first > FRAGMENT_BYTES:
+        low = first + FRAGMENT_BYTES
+        for last in range(low, len(text), FRAGMENT_BYTES):
+            near = run[last - 1 : last + FRAGMENT_BYTES]
+            found = np.flatnonzero(cuts[near[:-1].astype(np.uint16) << 8 | near[1:]])
+            if len(found):
+                yield text[first : last + int(found[0])]
+                first = last + int(found[0])
+                break
+        else:
+            break
+    yield text[first:]
+
+
+def encode_text(text: bytes, by: Codec) -> bytes:
+    """Token ids of a UTF-8 text, as little-endian unsigned 32-bit integers."""
+    return b"".join(map(by.ids, fragments(text, by.cuts)))
+
+
+def encode_texts(texts: pa.Array, vocabulary: str) -> list[bytes]:
+    """Token ids of each text of a column."""
     by = codec(vocabulary)
-    run, offsets = text_buffer(texts)
-    cut = np.zeros(len(run) + 1, bool)
-    cut[1:-1] = by.cuts[run[:-1].astype(np.uint16) << 8 | run[1:]]
-    cut[offsets] = True
-    at = np.flatnonzero(cut)
-    counts, at, raw = np.searchsorted(at, offsets).tolist(), at.tolist(), run.tobytes()
-    fragments = [raw[a:b] for a, b in zip(at, at[1:])]
-    by.learn(fragments)
-    return [b"".join(map(by.known.__getitem__, fragments[a:b])) for a, b in zip(counts, counts[1:])]
+    return [encode_text(text or b"", by) for text in texts.cast(pa.binary()).to_pylist()]
 
 
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
