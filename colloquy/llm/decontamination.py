@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ SEGMENT_BYTES = 8 << 20
 #: Bytes of benchmark text that are looked up, and sent to the executors, at a time.
 QUERY_BYTES = 4 << 20
 
+#: Distinct benchmark terms up to which they are broadcast to filter the index; more are joined by shuffle.
+BROADCAST_TERMS = 1_000_000
+
 #: A row without a term describes the segment's documents: their ids and where each begins.
 INDEX = "segment long, term long, places binary, doc_ids array<long>, first_words array<long>"
 MATCHES = "doc_id long, n_words long, n_hit long, items array<long>"
@@ -95,10 +99,10 @@ class _Segment:
     """The posting lists of one segment for the terms of the benchmark."""
 
     def __init__(self, table: pa.Table):
-        header = table.filter(pa.compute.is_null(table["term"]))
+        header = table.filter(pc.is_null(table["term"]))
         self.doc_ids = header["doc_ids"][0].values
         self.first_word = header["first_words"][0].values.to_numpy()
-        lists = table.filter(pa.compute.is_valid(table["term"])).sort_by("term")
+        lists = table.filter(pc.is_valid(table["term"])).sort_by("term")
         terms = lists["term"].to_numpy().view(np.uint64)
         order = np.argsort(terms)
         places = lists["places"].to_pylist()
@@ -155,7 +159,10 @@ def match_phrases(index: DataFrame, benchmark: DataFrame, width: int = 10, slop:
             items, texts, size = [], [], 0
     blocks.append(Phrases(items, texts, width))
     sent = [spark.sparkContext.broadcast(b) for b in blocks]
-    terms = spark.createDataFrame([(t,) for t in sorted({t for b in blocks for t in b.terms})], "term long")
+    asked = sorted({t for b in blocks for t in b.terms})
+    terms = spark.createDataFrame([(t,) for t in asked], "term long")
+    if len(asked) <= BROADCAST_TERMS:
+        terms = F.broadcast(terms)
 
     def match(table: pa.Table) -> pa.Table:
         segment = _Segment(table)
