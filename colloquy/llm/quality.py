@@ -37,7 +37,7 @@ def default_rules() -> list[Rule]:
     capitals = F.length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
     return [
         Rule("more than one symbol in ten words", F.col("n_symbols") * 10 > F.col("n_words")),
-        Rule("words too short or too long", ~(F.col("word_chars") / F.col("n_words")).between(2, 20)),
+        Rule("words too short or too long", ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words"))),
         Rule("half of the lines repeat", F.col("n_dup_lines") * 2 > F.size(F.split(text, "\n"))),
         Rule("fewer than half of the characters are letters", letters * 2 < F.col("word_chars")),
         Rule("more capitals than other letters", capitals * 2 > letters),
