@@ -24,13 +24,12 @@ from pyspark.sql.types import StructType
 from colloquy.llm import exchange
 from colloquy.llm import fingerprints as fp
 from colloquy.llm.columns import text_buffer
-from colloquy.session import checkpoint_dir
 
 #: Shorter lines are only compared for exact copies: one word would be too much of them.
 NEAR_WORDS = 8
 
-COMPARED = "key long, earliest boolean, shard int, doc_id long, line long, words string"
-REPEATS = "shard int, doc_id long, line long"
+COMPARED = "key long, earliest boolean, shard int, line long, words string"
+REPEATS = "shard int, line long"
 KEPT = "doc_id long, n_lines long, n_removed long, text string"
 #: What shards ask about: lines that share a half, exact copies, and shared variants.
 HALVES, COPIES, VARIANTS = 2, 3, 4
@@ -169,7 +168,7 @@ def _compare(table: pa.Table, answer: pa.Table) -> pa.Table:
     line = lines.distinct[which]
     return pa.table([
         pa.array(key.view(np.int64)), pa.array(earliest.astype(bool)), pa.array(np.full(len(key), lines.shard, np.int32)),
-        pa.array(lines.ids[line]), pa.array(lines.number[line]), pa.array([lines.words(x) for x in line.tolist()], pa.string()),
+        pa.array(lines.hash[line].view(np.int64)), pa.array([lines.words(x) for x in line.tolist()], pa.string()),
     ], names=[c.split()[0] for c in COMPARED.split(", ")])
 
 
@@ -188,20 +187,18 @@ def _repeats(compared: DataFrame) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [within_one_edit(a.split(" "), b.split(" ")) for a, b in zip(batch["words"].to_pylist(), batch["kept"].to_pylist())]
-            yield batch.select(["shard", "doc_id", "line"]).filter(pa.array(near, pa.bool_()))
+            yield batch.select(["shard", "line"]).filter(pa.array(near, pa.bool_()))
 
     earliest = compared.where("earliest").select("key", F.col("words").alias("kept"))
     pairs = compared.where("NOT earliest").join(earliest, "key")
-    return pairs.select("shard", "doc_id", "line", "words", "kept").mapInArrow(verify, REPEATS)
+    return pairs.select("shard", "line", "words", "kept").mapInArrow(verify, REPEATS)
 
 
 def _keep(table: pa.Table, repeats: pa.Table) -> pa.Table:
     lines = _Lines(table)
-    gone = set(zip(repeats["doc_id"].to_pylist(), repeats["line"].to_pylist()))
     first = lines.distinct[lines.which]
     drop = first != np.arange(len(first))  # copies of a line of this shard
-    removed = np.array([x in gone for x in zip(lines.ids[lines.distinct].tolist(), lines.number[lines.distinct].tolist())], bool)
-    drop |= removed[lines.which]
+    drop |= np.isin(lines.hash, repeats["line"].to_numpy().view(np.uint64))
     ends = np.append(lines.begins[1:], len(lines.run))
     keep = np.ones(len(lines.begins), bool)
     keep[lines.at[drop]] = False
@@ -240,7 +237,6 @@ def remove_repeated_lines(docs: DataFrame, carried: list[str] | None = None) ->
     Columns named in `carried` come back unchanged in the struct `rest`, others are ignored;
     an empty table gives an empty result.
     """
-    checkpoint_dir(docs.sparkSession)
     dealt, buckets = exchange.sharded(docs, carried)
 
     def halves(table: pa.Table) -> pa.Table:
@@ -254,7 +250,8 @@ def remove_repeated_lines(docs: DataFrame, carried: list[str] | None = None) ->
     asked = by_shard.cogroup(known.groupBy("shard")).applyInArrow(variants, exchange.ASK)
     known = known.unionByName(exchange.answers(asked, _decide))
     compared = by_shard.cogroup(known.groupBy("shard")).applyInArrow(_compare, COMPARED)
-    repeats = _repeats(compared.checkpoint())
+    # Not checkpointed: within one plan all steps read the same shuffle of the texts.
+    repeats = _repeats(compared)
     kept = StructType.fromDDL(KEPT)
     if carried:
         kept = kept.add(dealt.schema["rest"])
