@@ -62,7 +62,3 @@ def key_frame(spark, keys, name: str, dtype: T.DataType = T.LongType()) -> DataF
         _check_scalar(v)
     schema = T.StructType([T.StructField(name, dtype, True)])
     return spark.createDataFrame([(v,) for v in values], schema)
-
-
-def null_safe_in(column: Column, values: list) -> Column:
-    return column.isin(values) & column.isNotNull()

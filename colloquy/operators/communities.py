@@ -44,7 +44,7 @@ def engagement_components(forum: Forum) -> DataFrame:
     edges = pairs.select(_user_node("user_id").alias("src"), _question_node("question_id").alias("dst"))
     labels = chains.connected_components(edges)
     user_labels = labels.where(F.col("node") % 2 == 0).select(
-        (F.col("node") / 2).cast("long").alias("user_id"), "component"
+        F.shiftright("node", 1).alias("user_id"), "component"
     )
     every_user = users.join(user_labels, "user_id", "left").select(
         "user_id", F.coalesce("component", _user_node("user_id")).alias("component")

@@ -41,7 +41,7 @@ class Forum:
         """Every row of `table` as delivered, with the declared schema."""
         if table not in self._frames:
             if self.root is not None:
-                self._frames[table] = store.read_or_empty(self.spark, self.root, table)
+                self._frames[table] = store.read_raw(self.spark, self.root, table)
             else:
                 self._frames[table] = self.spark.createDataFrame([], S.ALL_SCHEMAS[table])
         df = self._frames[table]
@@ -87,9 +87,7 @@ class Forum:
 def one_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     """One row per non-null key.  Only valid where rows equal in key are exact copies.
 
-    Written as a full-row DISTINCT rather than dropDuplicates(key): with copies identical
-    both are exact, and DISTINCT plans as a hash aggregate with partial (map-side)
-    de-duplication, where keeping `first()` of text columns would force a sort-based
-    aggregate over the whole table.
+    De-duplicating on the key alone lets Spark drop columns that no one asks for before the
+    shuffle; a full-row DISTINCT would compare, and so read and move, every text.
     """
-    return df.where(df[key].isNotNull()).distinct()
+    return df.where(df[key].isNotNull()).dropDuplicates([key])

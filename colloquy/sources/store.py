@@ -83,16 +83,11 @@ def read_raw(spark: SparkSession, root: str, table: str, *, check: bool = True)
     return spark.read.schema(declared).parquet(path)
 
 
-def read_or_empty(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Like `read_raw`, but a missing table reads as empty."""
-    if newest_path(spark, root, table) is None:
-        return spark.createDataFrame([], S.ALL_SCHEMAS[table])
-    return read_raw(spark, root, table)
-
-
 def next_version(spark: SparkSession, root: str, table: str) -> int:
-    vs = versions(spark, root, table)
-    return (vs[-1] + 1) if vs else 1
+    """One more than the highest version folder, complete or not, so that a half-written
+    version never stands in the way."""
+    names = files.list_names(spark, table_dir(root, table))
+    return max((int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()), default=0) + 1
 
 
 def publish(df: DataFrame, root: str, table: str, version: int | None = None) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from colloquy import schema as S
-from colloquy.sources import files
+from colloquy.sources import files, store
 
 LINK_COUNT = {"question_likes": "num_likes", "question_follows": "num_follows"}
 LINK_USERS = {"question_likes": "likers", "question_follows": "followers"}
@@ -28,15 +28,15 @@ def table_stream(spark: SparkSession, folder: str, table: str, pattern: str | No
                  files_per_trigger: int = 1) -> DataFrame:
     """Rows of `table` read as a stream from the parquet files landing in `folder`.
 
-    `pattern` picks the table's files when the folder holds other files too
+    A table stored as a folder of files, or as published versions, is read from that folder.
+    Otherwise `pattern` picks the table's files when the folder holds other files too
     (default: `<table>*.parquet`).
     """
-    return (
-        spark.readStream.schema(S.ALL_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern or f"{table}*.parquet")
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(S.ALL_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
+    stored = None if pattern else store.newest_path(spark, folder, table)
+    if stored and files.is_dir(spark, stored):
+        return reader.parquet(stored)
+    return reader.option("pathGlobFilter", pattern or f"{table}*.parquet").parquet(folder)
 
 
 def _epoch_writer(out: str, name: str):
@@ -54,12 +54,12 @@ def start_link_counts(spark: SparkSession, source: str, table: str, out: str, ch
     `source` is the folder the table's files land in.
 
     One counts distinct link ids with a non-null user; the other distinct non-null users.
-    `checkpoint` holds both streams' progress, so a restart neither loses nor repeats rows.
+    A question whose rows all lack a user counts 0.  `checkpoint` holds both streams' progress, so a restart neither loses nor repeats rows.
     """
     rows = table_stream(spark, source, table, files_per_trigger=files_per_trigger)
-    counted = rows.where("question_id IS NOT NULL AND user_id IS NOT NULL")
-    links = counted.dropDuplicates(["id"]).groupBy("question_id").agg(F.count(F.lit(1)).alias("n"))
-    users = counted.dropDuplicates(["question_id", "user_id"]).groupBy("question_id").agg(F.count(F.lit(1)).alias("n"))
+    counted = rows.where("question_id IS NOT NULL")
+    links = counted.dropDuplicates(["id"]).groupBy("question_id").agg(F.count("user_id").alias("n"))
+    users = counted.dropDuplicates(["question_id", "user_id"]).groupBy("question_id").agg(F.count("user_id").alias("n"))
     trigger = trigger or {"availableNow": True}
     started = []
     for name, df in ((LINK_COUNT[table], links), (LINK_USERS[table], users)):
@@ -103,11 +103,11 @@ def run_link_counts(spark: SparkSession, source: str, table: str, work: str) ->
 # --- Reference SQL (DuckDB): the final counts once the whole table has arrived. ---
 
 STREAM_LIKE_COUNTS_SQL = """
-SELECT question_id, count(DISTINCT id) AS num_likes, count(DISTINCT user_id) AS likers
-FROM question_likes WHERE question_id IS NOT NULL AND user_id IS NOT NULL GROUP BY question_id
+SELECT question_id, count(DISTINCT id) FILTER (WHERE user_id IS NOT NULL) AS num_likes, count(DISTINCT user_id) AS likers
+FROM question_likes WHERE question_id IS NOT NULL GROUP BY question_id
 """
 
 STREAM_FOLLOW_COUNTS_SQL = """
-SELECT question_id, count(DISTINCT id) AS num_follows, count(DISTINCT user_id) AS followers
-FROM question_follows WHERE question_id IS NOT NULL AND user_id IS NOT NULL GROUP BY question_id
+SELECT question_id, count(DISTINCT id) FILTER (WHERE user_id IS NOT NULL) AS num_follows, count(DISTINCT user_id) AS followers
+FROM question_follows WHERE question_id IS NOT NULL GROUP BY question_id
 """

@@ -28,8 +28,8 @@ def start_most_liked(spark: SparkSession, source: str, questions: DataFrame, out
     folder, so a batch replayed after a restart lands once.  Progress and the
     de-duplication state live in `checkpoint`.
     """
-    likes = table_stream(spark, source, "question_likes").where("question_id IS NOT NULL AND user_id IS NOT NULL")
-    counts = likes.dropDuplicates(["id"]).groupBy("question_id").agg(F.count(F.lit(1)).alias("n"))
+    likes = table_stream(spark, source, "question_likes").where("question_id IS NOT NULL")
+    counts = likes.dropDuplicates(["id"]).groupBy("question_id").agg(F.count("user_id").alias("n"))
     write_counts = _epoch_writer(out, "num_likes")
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
@@ -66,9 +66,9 @@ def run_most_liked(spark: SparkSession, source: str, questions: DataFrame, work:
 
 STREAM_MOST_LIKED_SQL = """
 WITH c AS (
-  SELECT q.id, q.title, count(DISTINCT l.id) AS num_likes
+  SELECT q.id, q.title, count(DISTINCT l.id) FILTER (WHERE l.user_id IS NOT NULL) AS num_likes
   FROM (SELECT DISTINCT id, title FROM questions WHERE id IS NOT NULL) q
-  JOIN question_likes l ON l.question_id = q.id AND l.user_id IS NOT NULL
+  JOIN question_likes l ON l.question_id = q.id
   GROUP BY q.id, q.title
 )
 SELECT CAST(row_number() OVER (ORDER BY num_likes DESC, id) AS INTEGER) AS rank, id, title, num_likes
