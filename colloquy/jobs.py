@@ -15,7 +15,7 @@ from colloquy.operators import (
     activity, communities, engagement, integrity, lookups, names, recommend, relations, similarity, sketches,
     threads,
 )
-from colloquy.plans import changes, imports, refresh, snapshot
+from colloquy.plans import changes, publish, refresh, snapshot
 from colloquy.session import scratch_path
 from colloquy.streaming import counts, leaderboard, saves
 from colloquy.sources.forum import Forum
@@ -166,7 +166,7 @@ def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.integrity_report(_forum(spark, root))
+    return publish.write_integrity_report(_forum(spark, root), scratch_path(spark, "integrity_report"))
 
 
 def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -282,15 +282,15 @@ def update_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_user_changes(spark: SparkSession, root: str) -> DataFrame:
-    return changes.apply_user_changes(_forum(spark, root))
+    return publish.apply_saves(_forum(spark, root), scratch_path(spark, "apply_user_changes"), "user_changes")
 
 
 def apply_question_changes(spark: SparkSession, root: str) -> DataFrame:
-    return changes.apply_question_changes(_forum(spark, root))
+    return publish.apply_saves(_forum(spark, root), scratch_path(spark, "apply_question_changes"), "question_changes")
 
 
 def apply_reply_changes(spark: SparkSession, root: str) -> DataFrame:
-    return changes.apply_reply_changes(_forum(spark, root))
+    return publish.apply_saves(_forum(spark, root), scratch_path(spark, "apply_reply_changes"), "reply_changes")
 
 
 def rejected_change_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -303,11 +303,11 @@ def rejected_change_batches(spark: SparkSession, root: str) -> DataFrame:
 # colloquy.plans take the output folder as an argument.
 
 def import_questions(spark: SparkSession, root: str) -> DataFrame:
-    return imports.import_questions(_forum(spark, root))
+    return publish.load_import(_forum(spark, root), scratch_path(spark, "import_questions"), "question_imports")
 
 
 def import_likes(spark: SparkSession, root: str) -> DataFrame:
-    return imports.import_likes(_forum(spark, root))
+    return publish.load_import(_forum(spark, root), scratch_path(spark, "import_likes"), "like_imports")
 
 
 def clean_snapshot(spark: SparkSession, root: str) -> DataFrame:

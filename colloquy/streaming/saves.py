@@ -4,10 +4,9 @@ Change rows land in a folder as files.  Every micro-batch first stages its rows
 folder named after the micro-batch id (overwritten if the batch is replayed, so each
 row is staged once).  A delivery batch is complete once rows of a later batch have
 arrived, or when the stream is drained.  Complete batches are applied in increasing
-batch_id with the same rules as the batch job (`colloquy.plans.changes`), starting
-from the newest published users table, and the result is published as a new table
-version.  A log records every applied batch with its fate; batches at or below the
-last logged one are never applied again, which makes a restart exactly-once.
+batch_id with the same rules as the batch job, and through the same log
+(`colloquy.plans.publish`), so a restart applies each of them once.  Rows that come after
+their batch was applied are counted in that log.
 """
 
 from __future__ import annotations
@@ -15,41 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colloquy.plans.changes import plan_changes
+from colloquy.plans.publish import apply_saves
 from colloquy.sources import files, store
 from colloquy.sources.forum import Forum
 from colloquy.streaming.counts import table_stream
 
-LOG = "applied_batches"
-
-
-def last_applied(spark: SparkSession, root: str) -> int | None:
-    """The highest batch id already applied under `root`, or None."""
-    if not store.versions(spark, root, LOG):
-        return None
-    log = store.read_side(spark, root, LOG)
-    value = log.agg(F.max("batch_id")).first()[0]
-    return None if value is None else int(value)
-
-
 def apply_complete_batches(spark: SparkSession, root: str, staged: DataFrame, drained: bool) -> None:
     """Apply the staged batches that are complete and not yet applied; publish the result."""
-    done = last_applied(spark, root)
-    pending = staged if done is None else staged.where(F.col("batch_id") > done)
     if not drained:
-        newest = pending.agg(F.max("batch_id")).first()[0]
+        newest = staged.agg(F.max("batch_id")).first()[0]
         if newest is None:
             return
-        pending = pending.where(F.col("batch_id") < newest)
-    if pending.isEmpty():
-        return
-    forum = Forum.load(spark, root).replace(user_changes=pending)
-    outcome = plan_changes(forum, "user_changes")
-    table = outcome.table
-    version = store.next_version(spark, root, "users")
-    store.publish(table, root, "users", version)
-    log = outcome.batches.withColumn("version", F.lit(version).cast("long"))
-    store.write_side_table(log, root, LOG)
+        staged = staged.where(F.col("batch_id") < newest)
+    apply_saves(Forum.load(spark, root).replace(user_changes=staged), root, "user_changes")
 
 
 def start_user_saves(spark: SparkSession, source: str, root: str, checkpoint: str,
