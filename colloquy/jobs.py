@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from colloquy.operators import (
     activity, communities, engagement, integrity, lookups, names, recommend, relations, similarity, sketches,
-    threads,
+    threads, trends,
 )
 from colloquy.plans import changes, publish, refresh, snapshot
 from colloquy.session import scratch_path
@@ -363,6 +363,20 @@ def stream_apply_user_changes(spark: SparkSession, root: str) -> DataFrame:
     return saves.run_user_saves(spark, root, root, scratch_path(spark, "stream_apply_user_changes"))
 
 
+# --- activity over time ---
+
+def question_activity_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return trends.question_activity_by_day(_forum(spark, root))
+
+
+def trending_questions(spark: SparkSession, root: str) -> DataFrame:
+    return trends.trending_questions(_forum(spark, root), 10)
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    return trends.user_retention(_forum(spark, root))
+
+
 # --- overlap between liked sets ---
 
 def co_liked_questions(spark: SparkSession, root: str) -> DataFrame:

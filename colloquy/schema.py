@@ -60,7 +60,12 @@ IMPORT_SCHEMAS: dict[str, T.StructType] = {
     "like_imports": LIKE_IMPORTS,
 }
 
-ALL_SCHEMAS: dict[str, T.StructType] = {**STORED_SCHEMAS, **CHANGE_SCHEMAS, **IMPORT_SCHEMAS}
+# When each like, follow and reply was made.
+TIME_SCHEMAS: dict[str, T.StructType] = {
+    name: _schema(("id", L), ("created_at", TS)) for name in ("like_times", "follow_times", "reply_times")
+}
+
+ALL_SCHEMAS: dict[str, T.StructType] = {**STORED_SCHEMAS, **CHANGE_SCHEMAS, **IMPORT_SCHEMAS, **TIME_SCHEMAS}
 
 # Columns the forum's schema declares NOT NULL, apart from the primary key.
 REQUIRED: dict[str, tuple[str, ...]] = {

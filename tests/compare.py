@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import duckdb
 import pandas as pd
@@ -10,6 +11,7 @@ import pandas as pd
 FORUM_TABLES = (
     "users", "questions", "question_follows", "question_likes", "replies",
     "user_changes", "question_changes", "reply_changes", "question_imports", "like_imports",
+    "like_times", "follow_times", "reply_times",
 )
 
 
@@ -34,6 +36,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.value // 1000
+    if isinstance(v, date):
+        return _norm(pd.Timestamp(v))
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
