@@ -29,7 +29,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier line but for one word."""
+    """Each document without the lines that repeat an earlier line but for a fifth of the words."""
     return lines.remove_repeated_lines(_documents(spark, folder))
 
 

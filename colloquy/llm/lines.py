@@ -1,14 +1,12 @@
-"""Removing lines that repeat an earlier line, but for one word at most.
+"""Removing lines that repeat an earlier line, but for a fifth of the words at most.
 
-Two lines are within one edit (a word replaced, added or left out) exactly if they agree
-after emptying one gap: a line's neighbourhood is the line with each word taken out, and
-the line itself with a gap at each place.  Lines that share such a variant are joined by
-its hash, compared with the earliest of them word by word, and removed if they match.
+One edit replaces, adds or leaves out a word, and so touches three runs of three words at
+most.  Two lines within k edits therefore share one of the 3k + 1 rarest runs of each,
+whatever else they hold.  Every shard learns how common its runs are and sends each line
+under its rarest ones; lines that meet there, and whose words could be near enough by their
+counts, are compared word by word with all earlier lines of their group.
 
-Exact copies meet first, under the hash of the whole line, and leave the rest to the
-earliest.  A neighbourhood has twice as many variants as the line has words, so only lines
-send it that share their first or second half with a different line, which every pair
-within one edit does.
+Exact copies meet first, under the hash of the whole line, and leave the rest to the earliest.
 """
 
 from __future__ import annotations
@@ -18,23 +16,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from colloquy.llm import exchange
 from colloquy.llm import fingerprints as fp
 from colloquy.llm.columns import text_buffer
 
-#: Shorter lines are only compared for exact copies: one word would be too much of them.
-NEAR_WORDS = 8
+#: One word in so many may differ, counted on the longer line.
+WORDS_PER_EDIT = 5
+#: Counters in a line's bag of words, of four bits each.
+BAG = 32
 
-COMPARED = "key long, earliest boolean, shard int, line long, words string"
+COMPARED = "key long, later boolean, doc_id long, number long, shard int, line long, words string"
 REPEATS = "shard int, line long"
 KEPT = "doc_id long, n_lines long, n_removed long, text string"
-#: What shards ask about: lines that share a half, exact copies, and shared variants.
-HALVES, COPIES, VARIANTS = 2, 3, 4
+#: What shards ask about: how common runs of words are, exact copies, and lines with a rare run in common.
+RUNS, COPIES, GROUPS = 1, 3, 4
+#: What travels with a line under each of its rare runs.
+_LINE = np.dtype([("line", "<u8"), ("size", "<u4"), ("bag", "u1", (BAG // 2,))])
 _NO_ID = np.iinfo(np.int64).max
-_SEVERAL = np.uint64(2**64 - 1)
 
 
 class _Lines:
@@ -54,7 +54,8 @@ class _Lines:
         self.doc = np.searchsorted(self.offsets, self.begins[self.at], side="right") - 1
         self.number = self.at - np.searchsorted(self.begins, self.offsets[self.doc])
         self.ids = table["doc_id"].fill_null(_NO_ID).to_numpy()[self.doc]
-        self.prefix = fp.Prefix(fp.word_fingerprints(self.run, starts, ends))
+        self.marks = fp.word_fingerprints(self.run, starts, ends)
+        self.prefix = fp.Prefix(self.marks)
         self.hash = self.prefix.of(self.first, self.first + self.size)
         order = np.lexsort((self.number, self.ids, self.hash))
         new = np.diff(self.hash[order], prepend=~self.hash[order[:1]]) != 0
@@ -66,80 +67,58 @@ class _Lines:
         a, b = self.first[line], self.first[line] + self.size[line]
         return b" ".join([self.run[s:e].tobytes() for s, e in zip(self.word_starts[a:b], self.word_ends[a:b])]).decode()
 
-    def halves(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the first and last halves of the distinct lines, and whose they are."""
-        line = np.flatnonzero(self.size[self.distinct] >= NEAR_WORDS)
-        first, size = self.first[self.distinct[line]], self.size[self.distinct[line]]
-        keys = [fp.mix(self.prefix.of(first, first + n)) for n in (size // 2, (size - 1) // 2)]
-        keys += [self.prefix.of(first + size - n, first + size) for n in (size // 2, (size - 1) // 2)]
-        return np.concatenate(keys), np.tile(line, 4)
-
-    def variants(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the neighbourhoods of the distinct lines in `near`, and whose they are."""
-        line = self.distinct[near]
-        n = self.size[line]
-        owner = np.repeat(np.arange(len(line)), 2 * n + 1)
-        gap = np.arange(len(owner)) - np.repeat(np.cumsum(2 * n + 1) - 2 * n - 1, 2 * n + 1)
-        first, last = self.first[line][owner], (self.first[line] + n)[owner]
-        taken = (gap >= n[owner]).astype(np.int64) ^ 1  # the first n variants lack a word
-        gap = np.where(taken, gap, gap - n[owner])
-        keys = self.prefix.without(first, first + gap, first + gap + taken, last)
-        keys = fp.mix(keys ^ fp.mix(gap.astype(np.uint64) + np.uint64(1)))
-        return keys, near[owner]
-
-
-def _ask_halves(table: pa.Table, buckets: int) -> pa.Table:
+    def quota(self) -> np.ndarray:
+        """How many of its rarest runs each distinct line must show to meet every line near it.
+
+        A longer line near it allows for one more edit at times, but then adds words, and an
+        added word touches two runs only.  Lines of four or five words show all they have.
+        """
+        size = self.size[self.distinct]
+        return np.where(size <= WORDS_PER_EDIT, 9, 3 * (size // WORDS_PER_EDIT) + 1 + np.maximum(size % WORDS_PER_EDIT - 2, 0))
+
+    def places(self, which: np.ndarray, short: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The words of the distinct lines in `which` but for the last `short`, and whose they are."""
+        first, n = self.first[self.distinct[which]], self.size[self.distinct[which]] - short
+        owner = np.repeat(np.arange(len(which)), n)
+        return np.arange(len(owner)) + np.repeat(first - np.cumsum(n) + n, n), owner
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the runs of three words in the distinct lines that can be near others, and
+        whose they are.  Lines of four or five words may share no more than two in a row."""
+        size = self.size[self.distinct]
+        keys, owners = [], []
+        for length, which in ((3, size >= WORDS_PER_EDIT - 1), (2, (size == WORDS_PER_EDIT - 1) | (size == WORDS_PER_EDIT))):
+            which = np.flatnonzero(which)
+            at, owner = self.places(which, short=length - 1)
+            keys.append(self.prefix.of(at, at + length))
+            owners.append(which[owner])
+        return np.concatenate(keys), np.concatenate(owners)
+
+    def bags(self, which: np.ndarray) -> np.ndarray:
+        """How many words of each distinct line in `which` fall to each of BAG counters."""
+        at, owner = self.places(which)
+        cell = owner * BAG + (self.marks[at] % np.uint64(BAG)).astype(np.int64)
+        counts = np.minimum(np.bincount(cell, minlength=len(which) * BAG), 15).astype(np.uint8).reshape(-1, BAG)
+        return counts[:, ::2] | counts[:, 1::2] << 4
+
+
+def _ask_runs(table: pa.Table, buckets: int) -> pa.Table:
     lines = _Lines(table)
-    keys, owner = lines.halves()
-    found, number = np.unique(keys, return_inverse=True)
-    whose = lines.hash[lines.distinct[owner]]
-    least, most = np.full(len(found), _SEVERAL), np.zeros(len(found), np.uint64)
-    np.minimum.at(least, number, whose)
-    np.maximum.at(most, number, whose)
+    found, counts = np.unique(lines.runs()[0], return_counts=True)
     return pa.concat_tables([
-        exchange.ask(lines.shard, HALVES, buckets, found, np.where(least == most, least, _SEVERAL)),
+        exchange.ask(lines.shard, RUNS, buckets, found, np.minimum(counts, 255).astype(np.uint8), short=True),
         exchange.ask(lines.shard, COPIES, buckets, lines.hash[lines.distinct], None, lines.ids[lines.distinct]),
     ])
 
 
-def _near(lines: _Lines, answer: pa.Table) -> np.ndarray:
-    """Distinct lines that share a half with another, and have no earlier copy."""
-    keys, owner = lines.halves()
-    if len(keys) == 0:
-        return owner
-    number = np.unique(keys, return_inverse=True)[1]
-    near = np.unique(owner[exchange.flags_of(answer, HALVES)[number] > 0])
-    return near[exchange.flags_of(answer, COPIES)[near] != 1]
-
-
-def _earliest(lines: _Lines, keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct key its earliest line's entry, and the key number of every entry."""
-    line = lines.distinct[owner]
-    order = np.lexsort((lines.number[line], lines.ids[line], keys))
-    new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
-    number = np.empty(len(order), np.int64)
-    number[order] = np.cumsum(new) - 1
-    return order[new], number
-
-
-def _ask_variants(table: pa.Table, answer: pa.Table, buckets: int) -> pa.Table:
-    lines = _Lines(table)
-    keys, owner = lines.variants(_near(lines, answer))
-    row, _ = _earliest(lines, keys, owner)
-    return exchange.ask(lines.shard, VARIANTS, buckets, keys[row], None, lines.ids[lines.distinct[owner[row]]])
-
-
 def _decide(table: pa.Table, sizes: np.ndarray) -> np.ndarray:
-    """For halves, whether different lines share one.  For copies and variants, 1 if another shard has
-    an earlier line, and 2 for the earliest of several."""
-    keys = exchange.joined(table, "keys", "<u8")
-    found, number, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    if table["round"][0].as_py() == HALVES:
-        whose = exchange.joined(table, "extra", "<u8")
-        least, most = np.full(len(found), _SEVERAL), np.zeros(len(found), np.uint64)
-        np.minimum.at(least, number, whose)
-        np.maximum.at(most, number, whose)
-        return ((least != most) | (least == _SEVERAL))[number]
+    """For runs, how common they are on a scale from 0, which is once in the corpus.  For copies,
+    1 if another shard has an earlier line, and 2 for the earliest of several."""
+    if table["round"][0].as_py() == RUNS:
+        _, number = np.unique(exchange.joined(table, "keys", "<u4"), return_inverse=True)
+        total = np.bincount(number, exchange.joined(table, "extra", "u1"))
+        return np.minimum(np.ceil(8 * np.log2(total)), 255)[number]
+    _, number, counts = np.unique(exchange.joined(table, "keys", "<u8"), return_inverse=True, return_counts=True)
     shard = np.repeat(table["shard"].to_numpy(), sizes)
     order = np.lexsort((shard, exchange.joined(table, "ids", "<i8"), number))
     first = np.zeros(len(order), bool)
@@ -147,51 +126,154 @@ def _decide(table: pa.Table, sizes: np.ndarray) -> np.ndarray:
     return np.where(counts[number] == 1, 0, np.where(first, 2, 1))
 
 
+def _rare_runs(lines: _Lines, answer: pa.Table, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest runs of each distinct line without an earlier copy, as far as they occur
+    elsewhere, and whose they are."""
+    keys, owner = lines.runs()
+    if len(keys) == 0:
+        return keys, owner
+    common = exchange.flags_of(answer, RUNS)[np.unique(keys, return_inverse=True)[1]]
+    quota = lines.quota()
+    # a line whose rarest runs all occur once has no other line near it
+    unsure = (np.bincount(owner, common == 0, minlength=len(quota)) < quota) & (copies != 1)
+    mine = unsure[owner]
+    keys, owner, common = keys[mine], owner[mine], common[mine]
+    order = np.lexsort((keys, common, owner))
+    keys, owner, common = keys[order], owner[order], common[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+    keys, owner, common = keys[new], owner[new], common[new]
+    rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    rare = (rank < quota[owner]) & (common > 0)
+    return keys[rare], owner[rare]
+
+
+def _ask_groups(table: pa.Table, answer: pa.Table, buckets: int) -> pa.Table:
+    lines = _Lines(table)
+    copies = exchange.flags_of(answer, COPIES)
+    keys, owner = _rare_runs(lines, answer, copies)
+    order = np.argsort(keys)
+    which, number = np.unique(owner[order], return_inverse=True)
+    line = lines.distinct[which]
+    sent = np.empty(len(which), _LINE)
+    sent["line"], sent["size"], sent["bag"] = lines.hash[line], lines.size[line], lines.bags(which)
+    return pa.concat_tables([
+        exchange.ask(lines.shard, GROUPS, buckets, keys[order], sent[number], short=True),
+        exchange.ask(lines.shard, COPIES, buckets, lines.hash[lines.distinct], copies, short=True),
+    ])
+
+
+def _could_be_near(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether the bags of two lines allow for few enough edits between them."""
+    counts = lambda bag: np.concatenate([bag & 15, bag >> 4], axis=1).astype(np.int8)
+    more = counts(one["bag"]) - counts(other["bag"])
+    edits = np.maximum(np.maximum(more, 0).sum(1), np.maximum(-more, 0).sum(1))
+    return edits <= np.maximum(one["size"], other["size"]) // WORDS_PER_EDIT
+
+
+def _group(table: pa.Table) -> pa.Table:
+    """Tell shards which of their lines to compare, as pairs of line and group.  A group is named
+    after one of its lines.  What shards know of copies goes back to them as it came."""
+    if table["round"][0].as_py() == COPIES:
+        return table.select(["shard", "bucket", "round", "extra"]).rename_columns(exchange.ANSWER_ARROW.names)
+    keys, sent = exchange.joined(table, "keys", "<u4"), exchange.joined(table, "extra", _LINE)
+    shard = np.repeat(table["shard"].to_numpy(), [len(k) // 4 for k in table["keys"].to_pylist()])
+    order = np.lexsort((sent["line"], keys))
+    keys, sent, shard = keys[order], sent[order], shard[order]
+    near = np.zeros(len(keys), bool)
+    at, step = np.arange(len(keys)), 0
+    while len(at):
+        step += 1
+        at = at[at + step < len(keys)]
+        at = at[keys[at] == keys[at + step]]
+        unsure = at[~(near[at] & near[at + step])]
+        for part in np.array_split(unsure, len(unsure) // 50_000 + 1):
+            found = part[_could_be_near(sent[part], sent[part + step])]
+            near[found] = near[found + step] = True
+    keys, line, shard = keys[near], sent["line"][near], shard[near]
+    found = np.unique(np.rec.fromarrays([shard, line, line[np.searchsorted(keys, keys)]], names="shard,line,group"))
+    pairs = np.stack([found["line"], found["group"]], axis=1)
+    shards, begins = np.unique(found["shard"], return_index=True)
+    n = len(shards)
+    return pa.table([
+        pa.array(shards, pa.int32()), pa.array(np.full(n, table["bucket"][0].as_py()), pa.int32()), pa.array(np.full(n, GROUPS), pa.int32()),
+        pa.array([pairs[a:b].tobytes() for a, b in zip(begins, [*begins[1:], len(pairs)])], pa.binary()),
+    ], schema=exchange.ANSWER_ARROW)
+
+
 def _compare(table: pa.Table, answer: pa.Table) -> pa.Table:
-    """Each distinct line that equals an earlier one or shares a variant with it, under that
-    key, and the earliest line of each such key."""
+    """The words of each distinct line that has copies in other shards or lines that could be
+    near it, once for each group."""
     lines = _Lines(table)
     copies = exchange.flags_of(answer, COPIES)
-    every = np.arange(len(lines.distinct))
-    entries = [(lines.hash[lines.distinct[mine]], every[mine], earliest) for mine, earliest in ((copies == 1, False), (copies == 2, True))]
-    keys, owner = lines.variants(_near(lines, answer))
-    if len(keys):
-        row, number = _earliest(lines, keys, owner)
-        flags = exchange.flags_of(answer, VARIANTS)
-        local = owner[row][number] != owner
-        later = np.flatnonzero((flags[number] == 1) | local)
-        later = later[np.unique(owner[later], return_index=True)[1]]
-        shared = flags == 2
-        shared[number[local]] |= flags[number[local]] == 0
-        entries += [(keys[later], owner[later], False), (keys[row[shared]], owner[row[shared]], True)]
-    key, which, earliest = (np.concatenate(x) for x in zip(*[(k, w, np.full(len(k), e)) for k, w, e in entries]))
+    hashes = lines.hash[lines.distinct]  # ascending
+    parts = [f for r, f in zip(answer["round"].to_pylist(), answer["flags"].to_pylist()) if r == GROUPS]
+    pairs = np.frombuffer(b"".join(parts), "<u8").reshape(-1, 2)
+    copied = hashes[copies > 0]
+    pairs = np.unique(np.concatenate([pairs, np.stack([copied, copied], axis=1)]), axis=0)
+    which = np.searchsorted(hashes, pairs[:, 0])
     line = lines.distinct[which]
     return pa.table([
-        pa.array(key.view(np.int64)), pa.array(earliest.astype(bool)), pa.array(np.full(len(key), lines.shard, np.int32)),
-        pa.array(lines.hash[line].view(np.int64)), pa.array([lines.words(x) for x in line.tolist()], pa.string()),
+        pa.array(pairs[:, 1].copy().view(np.int64)), pa.array(copies[which] == 1), pa.array(lines.ids[line]), pa.array(lines.number[line]),
+        pa.array(np.full(len(line), lines.shard, np.int32)), pa.array(lines.hash[line].view(np.int64)),
+        pa.array([lines.words(x) for x in line.tolist()], pa.string()),
     ], names=[c.split()[0] for c in COMPARED.split(", ")])
 
 
-def within_one_edit(one: list[str], other: list[str]) -> bool:
-    """Whether replacing, adding or leaving out one word at most makes the lists equal."""
-    if abs(len(one) - len(other)) > 1:
+def word_edits(one: list[str], other: list[str]) -> int:
+    """The least number of words to replace, add or leave out to make the lists equal.
+
+    Myers' bit vectors: each step moves a whole column of the distance table, kept as the
+    places where it rises and where it falls.
+    """
+    if not one:
+        return len(other)
+    places: dict[str, int] = {}
+    for i, word in enumerate(one):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last, edits = (1 << len(one)) - 1, 1 << (len(one) - 1), len(one)
+    rises, falls = every, 0
+    for word in other:
+        equal = places.get(word, 0)
+        level = (((equal & rises) + rises) ^ rises) | equal
+        right_up = falls | (every & ~(level | rises))
+        right_down = rises & level
+        edits += bool(right_up & last) - bool(right_down & last)
+        right_up = right_up << 1 | 1
+        below = equal | falls
+        rises = every & (right_down << 1 | ~(below | right_up))
+        falls = every & right_up & below
+    return edits
+
+
+def nearly_equal(one: list[str], other: list[str]) -> bool:
+    """Whether one word in WORDS_PER_EDIT of the longer list, at most, keeps the lists apart."""
+    short, long = sorted((len(one), len(other)))
+    most = long // WORDS_PER_EDIT
+    if long - short > most:
         return False
-    same = next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
-    longer = max(len(one), len(other))
-    return one[same + (len(one) == longer) :] == other[same + (len(other) == longer) :]
+    head = next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), short)
+    tail = next((i for i, (a, b) in enumerate(zip(reversed(one[head:]), reversed(other[head:]))) if a != b), short - head)
+    return long - head - tail <= most or word_edits(one[head : len(one) - tail], other[head : len(other) - tail]) <= most
 
 
 def _repeats(compared: DataFrame) -> DataFrame:
-    """Lines whose edit distance to the earliest line with the same variant is one at most."""
+    """Lines that nearly equal an earlier line of their group."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, seen = None, {}
         for batch in batches:
-            near = [within_one_edit(a.split(" "), b.split(" ")) for a, b in zip(batch["words"].to_pylist(), batch["kept"].to_pylist())]
-            yield batch.select(["shard", "line"]).filter(pa.array(near, pa.bool_()))
+            repeats = []
+            for key, text in zip(batch["key"].to_pylist(), batch["words"].to_pylist()):
+                if key != group:
+                    group, seen = key, {}
+                words = text.split(" ")
+                repeats.append(text in seen or any(nearly_equal(words, other) for other in seen.values()))
+                seen.setdefault(text, words)
+            yield batch.select(["shard", "line"]).filter(pa.array(repeats, pa.bool_()))
 
-    earliest = compared.where("earliest").select("key", F.col("words").alias("kept"))
-    pairs = compared.where("NOT earliest").join(earliest, "key")
-    return pairs.select("shard", "line", "words", "kept").mapInArrow(verify, REPEATS)
+    ordered = compared.repartition("key").sortWithinPartitions("key", "later", "doc_id", "number", "line")
+    return ordered.select("key", "shard", "line", "words").mapInArrow(verify, REPEATS)
 
 
 def _keep(table: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -224,13 +306,15 @@ def _keep(table: pa.Table, repeats: pa.Table) -> pa.Table:
 
 
 def remove_repeated_lines(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
-    """Remove lines within one word of an earlier line, anywhere in the corpus.
+    """Remove lines that equal an earlier line but for a fifth of the words, anywhere in the corpus.
 
     Lines end at \\n and are compared word by word as written, whatever the white space
     between.  Earlier means a smaller doc_id, or a smaller line number in the same
-    document; all lines are judged on the texts as given.  Lines of fewer than NEAR_WORDS
-    words are removed only as exact copies, lines without words never.  Returns (doc_id,
-    n_lines, n_removed, text): the lines with words, those removed, and the text left.
+    document; all lines are judged on the texts as given.  One word in WORDS_PER_EDIT of the
+    longer line may be replaced, added or left out, so lines of up to four words are removed
+    only as exact copies or if the earlier line has a fifth word; lines without words never.
+    Returns (doc_id, n_lines, n_removed, text): the lines with words, those removed, and the
+    text left.
 
     Null texts stay null.  Rows with equal doc_id are ordered by shard only, so one of
     their copies of a line stays.  Rows without an id count as later than all others.
@@ -239,17 +323,17 @@ def remove_repeated_lines(docs: DataFrame, carried: list[str] | None = None) ->
     """
     dealt, buckets = exchange.sharded(docs, carried)
 
-    def halves(table: pa.Table) -> pa.Table:
-        return _ask_halves(table, buckets)
+    def runs(table: pa.Table) -> pa.Table:
+        return _ask_runs(table, buckets)
 
-    def variants(table: pa.Table, answer: pa.Table) -> pa.Table:
-        return _ask_variants(table, answer, buckets)
+    def groups(table: pa.Table, answer: pa.Table) -> pa.Table:
+        return _ask_groups(table, answer, buckets)
 
     by_shard = dealt.groupBy("shard")
-    known = exchange.answers(by_shard.applyInArrow(halves, exchange.ASK), _decide)
-    asked = by_shard.cogroup(known.groupBy("shard")).applyInArrow(variants, exchange.ASK)
-    known = known.unionByName(exchange.answers(asked, _decide))
-    compared = by_shard.cogroup(known.groupBy("shard")).applyInArrow(_compare, COMPARED)
+    known = exchange.answers(by_shard.applyInArrow(runs, exchange.ASK), _decide)
+    asked = by_shard.cogroup(known.groupBy("shard")).applyInArrow(groups, exchange.ASK)
+    grouped = asked.groupBy("bucket", "round").applyInArrow(_group, exchange.ANSWER)
+    compared = by_shard.cogroup(grouped.groupBy("shard")).applyInArrow(_compare, COMPARED)
     # Not checkpointed: within one plan all steps read the same shuffle of the texts.
     repeats = _repeats(compared)
     kept = StructType.fromDDL(KEPT)

@@ -83,17 +83,26 @@ def test_repeated_strings(docs, rows, empty):
     assert suffixes.remove_repeated_bytes(empty).count() == 0
 
 
-def test_lines_within_one_word(spark, docs, rows, empty):
+def edits(one, other):
+    row = list(range(len(other) + 1))
+    for i, a in enumerate(one, 1):
+        before, row = row, [i]
+        for j, b in enumerate(other, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (a != b)))
+    return row[-1]
+
+
+def test_lines_within_a_fifth_of_their_words(spark, docs, rows, empty):
     import random
 
     rng = random.Random(5)
-    base = [[f"v{rng.randrange(300)}" for _ in range(rng.randint(6, 13))] for _ in range(30)]
+    base = [[f"v{rng.randrange(300)}" for _ in range(rng.choice([3, 4, 5, 6, 8, 9, 13, 25, 66]))] for _ in range(30)]
     texts = []
     for _ in range(90):
         text = []
         for _ in range(rng.randint(0, 5)):
             line = list(rng.choice(base))
-            for _ in range(rng.choice([0, 1, 1, 2])):
+            for _ in range(rng.choice([0, 1, 1, 2, len(line) // 5, len(line) // 4])):
                 at = rng.randrange(len(line))
                 line[at : at + rng.randint(0, 1)] = rng.choice([[], [f"v{rng.randrange(300)}"]])
             text.append(rng.choice([" ", "  "]).join(line))
@@ -104,7 +113,7 @@ def test_lines_within_one_word(spark, docs, rows, empty):
         kept, n = [], 0
         for line in (text or "").split("\n"):
             w = line.split()
-            near = any(w == o or min(len(w), len(o)) >= lines.NEAR_WORDS and lines.within_one_edit(w, o) for o in seen)
+            near = any(edits(w, o) <= max(len(w), len(o)) // 5 for o in seen)
             n += bool(w)
             if w:
                 seen.append(w)
@@ -117,10 +126,22 @@ def test_lines_within_one_word(spark, docs, rows, empty):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_longer_lines_may_differ_in_more_words(spark):
+    long, short = [f"a{i}" for i in range(66)], ["b", "c", "d", "e", "f"]
+    changed = lambda line, places: " ".join("x" if i in places else w for i, w in enumerate(line))
+    texts = [changed(long, []), changed(short, []), changed(long, [9, 40]), changed(long, range(4, 66, 5)), changed(long, range(14)), changed(short, [2]), changed(short, [1, 3])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in lines.remove_repeated_lines(table).where("n_removed > 0").collect()} == {2, 3, 5}
+
+
 def test_edit_distance():
-    near = lines.within_one_edit
-    assert near(["a", "b"], ["a", "b"]) and near(["a", "b"], ["a", "c"]) and near(["a", "b"], ["b"]) and near([], ["x"])
-    assert not near(["a", "b", "c"], ["c", "b", "a"]) and not near(["a", "b"], []) and not near(["a", "b", "c"], ["b", "d"])
+    import random
+
+    rng = random.Random(7)
+    for _ in range(500):
+        one, other = (rng.choices("abcd", k=rng.randint(0, 12)) for _ in range(2))
+        assert lines.word_edits(one, other) == edits(one, other)
+        assert lines.nearly_equal(one, other) == (edits(one, other) <= max(len(one), len(other)) // 5)
 
 
 def components(marks, bits):
