@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colloquy.llm import bpe, decontamination, licenses, lines, near_duplicates, passages, quality, sharding, suffixes, token_files
+from colloquy.llm import (
+    bpe, decontamination, licenses, lines, near_duplicates, packing, passages, quality, resampling, sharding, suffixes,
+    token_files,
+)
 
 SHARDS = [f"shard-{i:03}" for i in range(256)]
 
@@ -68,3 +71,13 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return suffixes.remove_repeated_bytes(_documents(spark, folder)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document's tokens in training sequences of 2048."""
+    return packing.pack(_documents(spark, folder), packing.read_tokenizer()).drop("token_ids")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's wording."""
+    return resampling.resample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet")).drop("n_words")
