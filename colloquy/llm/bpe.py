@@ -38,7 +38,7 @@ def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json")
 
 
 @lru_cache
-def _byte_of_char() -> dict[str, int]:
+def byte_of_char() -> dict[str, int]:
     """Byte-level vocabularies spell printable bytes as themselves and the others, in
     order, as the characters from 256 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -48,7 +48,7 @@ def _byte_of_char() -> dict[str, int]:
 
 def token_table(vocabulary: str) -> list[bytes]:
     """The bytes of every token, by id."""
-    spec, of = json.loads(vocabulary), _byte_of_char()
+    spec, of = json.loads(vocabulary), byte_of_char()
     table = {i: bytes(of[c] for c in token) for token, i in spec["model"]["vocab"].items()}
     table |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
     return [table.get(i, b"") for i in range(max(table) + 1)]
@@ -89,7 +89,7 @@ class Codec:
 
     @staticmethod
     def _pair(merge) -> bytes:
-        of = _byte_of_char()
+        of = byte_of_char()
         return bytes(of[c] for part in (merge.split(" ") if isinstance(merge, str) else merge) for c in part)
 
     def ids(self, fragment: bytes) -> bytes:

@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -24,14 +23,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from colloquy.llm.columns import portions
+from colloquy.llm.word_tokens import word_encoder
 from colloquy.session import scratch_path
 
-#: Bytes after which a text is cut at the next space before it is encoded.
-FRAGMENT_BYTES = 1 << 20
-END = 0
+#: The token 0, which ends every document.
+END = bytes(4)
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, token_ids binary, "
           "task int, nth long")
@@ -142,51 +140,18 @@ def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return file.read()
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(spec: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-    found = Tokenizer.from_str(spec)
-    found.no_truncation()
-    found.no_padding()
-    return found
-
-
-def _fragments(text: str) -> Iterator[str]:
-    """A text in pieces that end before a space.  No word or special token reaches across."""
-    first = 0
-    while len(text) - first > FRAGMENT_BYTES:
-        cut = text.find(" ", first + FRAGMENT_BYTES)
-        if cut < 0:
-            break
-        yield text[first:cut]
-        first = cut
-    yield text[first:]
-
-
-def encode_texts(texts: list[str | None], spec: str) -> list[np.ndarray]:
-    """Token ids of each text and an end token."""
-    by = _tokenizer(spec)
-    short = [t or "" for t in texts]
-    long = {i: t for i, t in enumerate(short) if len(t) > FRAGMENT_BYTES}
-    for i in long:
-        short[i] = ""
-    out = [np.array([*e.ids, END], "<u4") for e in by.encode_batch_fast(short, add_special_tokens=False)]
-    for i, text in long.items():
-        parts = [np.array(by.encode(p, add_special_tokens=False).ids, "<u4") for p in _fragments(text)]
-        out[i] = np.concatenate([*parts, np.array([END], "<u4")])
-    return out
-
-
 def cut_pieces(docs: DataFrame, spec: str, tokens: int) -> DataFrame:
     """Every document's token ids in pieces of at most `tokens`, each with its number among
     the pieces of the same length in the same task (`task`, `nth`)."""
     sent = docs.sparkSession.sparkContext.broadcast(spec)  # one tokenizer file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by = word_encoder(sent.value)  # once a task: finding it compares the whole file
         task, seen = TaskContext.get().partitionId(), np.zeros(tokens + 1, np.int64)
         for part in portions(batches, "text"):
             rows = []
-            for doc_id, ids in zip(part["doc_id"].to_pylist(), encode_texts(part["text"].to_pylist(), sent.value)):
+            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
+                ids = np.frombuffer(by.encode(text or "") + END, "<u4")
                 for i, start in enumerate(range(0, len(ids), tokens)):
                     piece = ids[start : start + tokens]
                     data = piece.tobytes()

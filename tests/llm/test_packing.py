@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from colloquy.llm import packing
+from colloquy.llm import packing, word_tokens
 
 
 def places(plan):
@@ -88,11 +88,20 @@ def test_documents_are_cut_only_when_too_long(spark, docs, rows, empty):
     assert packing.pack(empty, spec).count() == 0
 
 
-def test_long_texts_are_encoded_in_fragments(monkeypatch):
+def test_words_encode_like_the_library(monkeypatch):
     spec, rng = packing.read_tokenizer(), random.Random(7)
+    library, by = Tokenizer.from_str(spec), word_tokens.WordEncoder(spec)
+    pieces = ["a", "It's", "'s", "'re", "É", "é", "e\u0301", "\u0301", " ", "  ", "\n", "ΟΣ", "İ", "ß", "<|endoftext|>", "<|ENDOFTEXT|>",
+              "12", "²", "漢", "!?", "...", "_", "\x1c", "\x85", "\x00", "\u3000", "\U0001f600", "hello", "World"]
+    ids = lambda text: np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    monkeypatch.setattr(word_tokens, "FRAGMENT", 9)
+    for i in range(20_000):
+        text = "".join(rng.choices(pieces + ["\x01"] * (i % 50 == 0), k=rng.randint(0, 15)))
+        assert by.encode(text) == ids(text), repr(text)
+
+
+@pytest.mark.parametrize("text", ["a" * 300_000, " " * 2_000_000 + "x", "\n\t" * 500_000, "!?" * 100_000])
+def test_long_runs_are_encoded(text):
+    spec = packing.read_tokenizer()
     library = Tokenizer.from_str(spec)
-    pieces = ["a", "It's", "'s", "É", "é", "́", " ", "  ", "\n", "ΟΣ", "<|endoftext|>", "12", "漢", "!?"]
-    monkeypatch.setattr(packing, "FRAGMENT_BYTES", 4)
-    for _ in range(2000):
-        text = "".join(rng.choices(pieces, k=20))
-        assert packing.encode_texts([text], spec)[0].tolist() == [*library.encode(text, add_special_tokens=False).ids, 0], repr(text)
+    assert word_tokens.word_encoder(spec).encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
