@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from colloquy.functions.numbering import number_rows
 from colloquy.llm.columns import portions, text_buffer
 from colloquy.llm.fingerprints import ALPHANUMERIC, LOWER
-from colloquy.session import scratch_path
+from colloquy.session import checkpoint_dir, scratch_path
 
 BUCKETS = 10_000
 #: Counts of documents times buckets that are unpacked at a time.
@@ -156,6 +156,8 @@ def draw(weighed: DataFrame, percent: int = 10, min_words: int = 20, seed: int =
     noise = F.floor(-1000 * F.log(-F.log(uniform))).cast("long")
     scored = weighed.withColumn("score", F.col("weight") + noise).withColumn("_short", F.col("n_words") < min_words)
     scored = scored.withColumn("_down", -F.col("score"))
+    checkpoint_dir(weighed.sparkSession)
+    scored = scored.checkpoint()  # numbers only; ranking reads them more than once
     placed = number_rows(scored, ["_short", "_down", "doc_id", "n_features"], "_place")
     drawn = placed.where(~F.col("_short")).count() * percent // 100
     rank = F.when(~F.col("_short") & (F.col("_place") <= drawn), F.col("_place"))
