@@ -40,3 +40,25 @@ def number_rows(df: DataFrame, order: list[str], name: str = "row_number", start
         name, (start_col + F.col("_offset") + F.col("_pos")).cast("long")
     )
     return out.drop(_PART, "_offset", "_pos")
+
+
+def running_total(df: DataFrame, group: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add `name`: the sum of `value` over the rows of the group that come earlier in `order`.
+
+    A group may hold any share of the rows: it is spread over range partitions, and only
+    its first rows in a partition need what earlier partitions hold.  That is one row per
+    partition, which is broadcast.  Group columns must not be null.
+    """
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = _persist(df.repartitionByRange(n_parts, *group, *order).withColumn(_PART, F.spark_partition_id()))
+    key = F.struct(*group)
+    ends = ranged.groupBy(_PART).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    sums = ranged.groupBy(_PART, *group).agg(F.sum(value).alias("_sum"))
+    shared = sums.join(F.broadcast(ends), _PART).where((key == F.col("_first")) | (key == F.col("_last")))
+    earlier = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = shared.withColumn("_carried", F.sum("_sum").over(earlier)).where(key == F.col("_first"))
+    within = Window.partitionBy(_PART, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    out = ranged.withColumn("_within", F.sum(value).over(within))
+    out = out.join(F.broadcast(carried.select(_PART, *group, "_carried")), [_PART, *group], "left")
+    total = F.coalesce("_within", F.lit(0)) + F.coalesce("_carried", F.lit(0))
+    return out.withColumn(name, total).drop(_PART, "_within", "_carried")

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from colloquy.operators import (
-    activity, communities, engagement, integrity, lookups, names, recommend, relations, similarity, sketches,
-    threads, trends,
+    activity, communities, engagement, influence, integrity, lookups, names, pages, recommend, relations, search, similarity,
+    sketches, threads, trends, visits,
 )
 from colloquy.plans import changes, publish, refresh, snapshot
 from colloquy.session import scratch_path
+from colloquy.streaming import activity as hourly
 from colloquy.streaming import counts, leaderboard, saves
 from colloquy.sources.forum import Forum
 
@@ -377,6 +378,46 @@ def user_retention(spark: SparkSession, root: str) -> DataFrame:
     return trends.user_retention(_forum(spark, root))
 
 
+def weekly_digest(spark: SparkSession, root: str) -> DataFrame:
+    return visits.weekly_digest(_forum(spark, root))
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return visits.user_sessions(_forum(spark, root))
+
+
+def stream_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
+    return hourly.run_hourly_activity(spark, root, scratch_path(spark, "stream_hourly_activity"))
+
+
+# --- experts, circles and cores ---
+
+def expert_rank(spark: SparkSession, root: str) -> DataFrame:
+    return influence.expert_rank(_forum(spark, root))
+
+
+def reply_triangles(spark: SparkSession, root: str) -> DataFrame:
+    return influence.reply_triangles(_forum(spark, root))
+
+
+def engagement_cores(spark: SparkSession, root: str) -> DataFrame:
+    return influence.engagement_cores(_forum(spark, root))
+
+
+# --- reading and searching ---
+
+def thread_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages.thread_pages(_forum(spark, root))
+
+
+def search_index(spark: SparkSession, root: str) -> DataFrame:
+    return search.publish_search_index(_forum(spark, root), scratch_path(spark, "search_index"))
+
+
+def question_history(spark: SparkSession, root: str) -> DataFrame:
+    return changes.question_history(_forum(spark, root))
+
+
 # --- overlap between liked sets ---
 
 def co_liked_questions(spark: SparkSession, root: str) -> DataFrame:

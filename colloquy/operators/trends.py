@@ -23,13 +23,13 @@ WEEK = 7
 
 
 def dated_activity(forum: Forum) -> DataFrame:
-    """(kind, question_id, user_id, day) of every like, follow and reply with a time."""
+    """(kind, question_id, user_id, created_at, day) of every like, follow and reply with a time."""
     frames = []
     for kind, (table, times) in ACTIVITY.items():
         day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
-        dated = forum.table(times).where("created_at IS NOT NULL").select("id", day.alias("day"))
+        dated = forum.table(times).where("created_at IS NOT NULL").select("id", "created_at", day.alias("day"))
         rows = forum.table(table).select("id", "question_id", "user_id").join(dated, "id")
-        frames.append(rows.select(F.lit(kind).alias("kind"), "question_id", "user_id", "day"))
+        frames.append(rows.select(F.lit(kind).alias("kind"), "question_id", "user_id", "created_at", "day"))
     return reduce(DataFrame.unionByName, frames)
 
 
