@@ -114,20 +114,24 @@ def average_karma(forum: Forum, keys=None) -> DataFrame:
     return base.join(_karma(karma_parts(forum)), "user_id", "left").select("user_id", "avg_karma")
 
 
+def _most_linked(forum: Forum, table: str, name: str, n: int) -> DataFrame:
+    """The n existing questions with the most rows in a link table.  Only these n are joined
+    with their text."""
+    counts = link_counts(forum, table, name).withColumnRenamed("question_id", "id")
+    order = [F.col(name).desc(), F.col("id").asc()]
+    best = F.broadcast(top_n(counts.join(forum.ids("questions"), "id", "left_semi"), n, order))  # n rows
+    found = one_per_id(forum.raw("questions").join(best, "id"))
+    return found.select("rank", "id", "title", "body", "user_id", name)
+
+
 def most_liked_questions(forum: Forum, n: int = 10) -> DataFrame:
     """The n existing questions with the most likes; ties go to the lowest id."""
-    counts = link_counts(forum, "question_likes", "num_likes")
-    ranked = forum.questions.join(counts.withColumnRenamed("question_id", "id"), "id", "inner")
-    ranked = ranked.select("id", "title", "body", "user_id", "num_likes")
-    return top_n(ranked, n, [F.col("num_likes").desc(), F.col("id").asc()])
+    return _most_linked(forum, "question_likes", "num_likes", n)
 
 
 def most_followed_questions(forum: Forum, n: int = 10) -> DataFrame:
     """The n existing questions with the most follow rows; ties go to the lowest id."""
-    counts = link_counts(forum, "question_follows", "num_follows")
-    ranked = forum.questions.join(counts.withColumnRenamed("question_id", "id"), "id", "inner")
-    ranked = ranked.select("id", "title", "body", "user_id", "num_follows")
-    return top_n(ranked, n, [F.col("num_follows").desc(), F.col("id").asc()])
+    return _most_linked(forum, "question_follows", "num_follows", n)
 
 
 def most_replied_questions(forum: Forum, n: int = 10) -> DataFrame:

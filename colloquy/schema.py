@@ -52,6 +52,9 @@ CHANGE_SCHEMAS: dict[str, T.StructType] = {
 # Which stored table each change table saves into.
 CHANGE_TARGET = {"user_changes": "users", "question_changes": "questions", "reply_changes": "replies"}
 
+# Which stored table each import table is loaded into.
+IMPORT_TARGET = {"question_imports": "questions", "like_imports": "question_likes"}
+
 QUESTION_IMPORTS = _schema(("title", S), ("body", S), ("author_fname", S))
 LIKE_IMPORTS = _schema(("question_title", S), ("user_fname", S))
 
@@ -99,5 +102,11 @@ TEXT_COLUMNS: tuple[tuple[str, str], ...] = (
 )
 
 
+def logs_of(table: str) -> list[str]:
+    """The logs of saves and imports that went into a stored table, which share its version numbers."""
+    saves = [f"{t}_batches" for t, target in CHANGE_TARGET.items() if target == table]
+    return saves + [f"{t}_files" for t, target in IMPORT_TARGET.items() if target == table]
+
+
 def column_names(table: str) -> list[str]:
     return [f.name for f in ALL_SCHEMAS[table].fields]

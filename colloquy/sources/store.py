@@ -85,8 +85,12 @@ def read_raw(spark: SparkSession, root: str, table: str, *, check: bool = True)
 
 def next_version(spark: SparkSession, root: str, table: str) -> int:
     """One more than the highest version folder, complete or not, so that a half-written
-    version never stands in the way."""
-    names = files.list_names(spark, table_dir(root, table))
+    version never stands in the way.
+
+    The numbers of the table's logs count as used, too.  A log that a stopped run left behind
+    can therefore never meet a version that another job publishes later.
+    """
+    names = [n for t in (table, *S.logs_of(table)) for n in files.list_names(spark, table_dir(root, t))]
     return max((int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()), default=0) + 1
 
 

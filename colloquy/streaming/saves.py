@@ -2,11 +2,12 @@
 
 Change rows land in a folder as files.  Every micro-batch first stages its rows in a
 folder named after the micro-batch id (overwritten if the batch is replayed, so each
-row is staged once).  A delivery batch is complete once rows of a later batch have
+row is staged once).  A delivery batch counts as complete once rows of a later batch have
 arrived, or when the stream is drained.  Complete batches are applied in increasing
 batch_id with the same rules as the batch job, and through the same log
-(`colloquy.plans.publish`), so a restart applies each of them once.  Rows that come after
-their batch was applied are counted in that log.
+(`colloquy.plans.publish`), so a restart applies each of them once.  If more rows of an
+applied batch arrive after all, or a batch arrives after a later one, all batches are
+applied anew to the table as it was before the stream, so files may come in any order.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colloquy.plans.publish import apply_saves
+from colloquy.plans.publish import apply_saves, replay_saves
 from colloquy.sources import files, store
 from colloquy.sources.forum import Forum
 from colloquy.streaming.counts import table_stream
 
+
 def apply_complete_batches(spark: SparkSession, root: str, staged: DataFrame, drained: bool) -> None:
     """Apply the staged batches that are complete and not yet applied; publish the result."""
     if not drained:
@@ -26,7 +28,9 @@ def apply_complete_batches(spark: SparkSession, root: str, staged: DataFrame, dr
         if newest is None:
             return
         staged = staged.where(F.col("batch_id") < newest)
-    apply_saves(Forum.load(spark, root).replace(user_changes=staged), root, "user_changes")
+    forum = Forum.load(spark, root).replace(user_changes=staged)
+    if replay_saves(forum, root, "user_changes") is None:
+        apply_saves(forum, root, "user_changes")
 
 
 def start_user_saves(spark: SparkSession, source: str, root: str, checkpoint: str,

@@ -77,6 +77,49 @@ def test_imports_load_once(spark, forum, tmp_path):
     assert store.read_side(spark, out, "question_imports_quarantine").count() == 1
 
 
+QUESTION_SAVES = "seq long, batch_id long, changed_at timestamp, id long, title string, body string, user_id long"
+
+
+@pytest.mark.parametrize("first, second", [("saves", "import"), ("import", "saves")])
+def test_a_stopped_job_and_another_one_lose_nothing(spark, forum, tmp_path, monkeypatch, first, second):
+    """One job stops between log and table, another one publishes the same table, the first runs again."""
+    out = str(tmp_path / "out")
+    changed = forum.replace(question_changes=spark.createDataFrame([(1, 1, None, 7, "Saved", "B", 1)], QUESTION_SAVES))
+    jobs = {"saves": lambda: publish.apply_saves(changed, out, "question_changes"),
+            "import": lambda: publish.load_import(changed, out, "question_imports")}
+    real = store.publish
+
+    def stop_at_questions(df, root, table, version=None):
+        if table == "questions":
+            raise RuntimeError("stopped")
+        return real(df, root, table, version)
+
+    monkeypatch.setattr(store, "publish", stop_at_questions)
+    with pytest.raises(RuntimeError):
+        jobs[first]()
+    monkeypatch.setattr(store, "publish", real)
+    for name in (second, first, second, first):
+        jobs[name]()
+    found = store.read_raw(spark, out, "questions").collect()
+    assert sorted((r.id, r.title) for r in found) == [(7, "Saved"), (8, "New"), (9, "New")]
+
+
+def test_streamed_saves_in_any_order_equal_the_batch_job(spark, sf0001, tmp_path):
+    whole = spark.read.parquet(f"{sf0001}/user_changes.parquet")
+    whole.repartition(4).write.parquet(str(tmp_path / "in" / "user_changes.parquet"))
+    got = saves.run_user_saves(spark, sf0001, str(tmp_path / "in"), str(tmp_path / "work"))
+    batch = Forum.load(spark, sf0001)
+    want = publish.apply_saves(batch, str(tmp_path / "batch"), "user_changes")
+    assert names(got) == names(want)
+    again = saves.run_user_saves(spark, sf0001, str(tmp_path / "in"), str(tmp_path / "work"))
+    assert names(again) == names(want)
+    fates = {}
+    for root in (str(tmp_path / "work" / "forum"), str(tmp_path / "batch")):
+        log = publish.read_log(batch, root, "users", "user_changes_batches")
+        fates[root] = {r.batch_id: r.n for r in log.groupBy("batch_id").agg({"saves": "sum"}).toDF("batch_id", "n").collect()}
+    assert len(set(map(str, map(sorted, (f.items() for f in fates.values()))))) == 1
+
+
 def test_streamed_saves_restart(spark, sf0001, tmp_path):
     once = saves.run_user_saves(spark, sf0001, sf0001, str(tmp_path))
     again = saves.run_user_saves(spark, sf0001, sf0001, str(tmp_path))
