@@ -12,6 +12,7 @@ Exact copies meet first, under the hash of the whole line, and leave the rest to
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -257,19 +258,44 @@ def nearly_equal(one: list[str], other: list[str]) -> bool:
     return long - head - tail <= most or word_edits(one[head : len(one) - tail], other[head : len(other) - tail]) <= most
 
 
+class _Seen:
+    """The different lines of a group so far, with the counts that rule most of them out at once."""
+
+    def __init__(self):
+        self._texts: set[str] = set()
+        self._lines: list[list[str]] = []
+        self._bags = np.zeros((8, BAG), np.int16)
+        self._sizes = np.zeros(8, np.int64)
+
+    def holds_one_near(self, text: str) -> bool:
+        """Whether the line nearly equals one before it.  It counts as seen from then on."""
+        if text in self._texts:
+            return True
+        words, n = text.split(" "), len(self._lines)
+        bag = np.bincount(np.fromiter(map(crc32, text.encode().split(b" ")), np.int64, len(words)) % BAG, minlength=BAG)
+        more = self._bags[:n] - np.minimum(bag, 1 << 14).astype(np.int16)
+        edits = np.maximum(np.maximum(more, 0).sum(1), np.maximum(-more, 0).sum(1))
+        possible = np.flatnonzero(edits <= np.maximum(self._sizes[:n], len(words)) // WORDS_PER_EDIT)
+        near = any(nearly_equal(words, self._lines[i]) for i in possible.tolist())
+        if n == len(self._sizes):
+            self._bags, self._sizes = np.concatenate([self._bags] * 2), np.concatenate([self._sizes] * 2)
+        self._bags[n], self._sizes[n] = np.minimum(bag, 1 << 14), len(words)
+        self._lines.append(words)
+        self._texts.add(text)
+        return near
+
+
 def _repeats(compared: DataFrame) -> DataFrame:
     """Lines that nearly equal an earlier line of their group."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, seen = None, {}
+        group, seen = None, _Seen()
         for batch in batches:
             repeats = []
             for key, text in zip(batch["key"].to_pylist(), batch["words"].to_pylist()):
                 if key != group:
-                    group, seen = key, {}
-                words = text.split(" ")
-                repeats.append(text in seen or any(nearly_equal(words, other) for other in seen.values()))
-                seen.setdefault(text, words)
+                    group, seen = key, _Seen()
+                repeats.append(seen.holds_one_near(text))
             yield batch.select(["shard", "line"]).filter(pa.array(repeats, pa.bool_()))
 
     ordered = compared.repartition("key").sortWithinPartitions("key", "later", "doc_id", "number", "line")
