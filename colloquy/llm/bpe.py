@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,10 @@ from colloquy.llm.columns import portions
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes after which a fragment ends at the next forced cut.
-FRAGMENT_BYTES = 1 << 14
+FRAGMENT_BYTES = 1 << 10
+#: Characters from which on a run of white space is encoded apart from the text around it.
+LONG_SPACE = 10_000
+_LONG_SPACES = regex.compile(r"\p{White_Space}{%d,}" % LONG_SPACE)
 
 ENCODED = "doc_id long, n_tokens long, token_ids binary"
 DECODED = "doc_id long, n_tokens long, token_ids binary, decoded string"
@@ -81,11 +85,13 @@ class Codec:
         self.tokens = token_table(vocabulary)
         self.cuts = forced_cuts(self.tokens)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.special = tuple(special)
         ranks = {self.tokens[i]: i for i in spec["model"]["vocab"].values() if i not in special.values()}
         made = [ranks[self._pair(m)] for m in spec["model"]["merges"]]
         if made != sorted(made):
             raise ValueError("ids must follow the order of the merges")
         self._merge = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self._whole = tiktoken.Encoding("one word", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
     @staticmethod
     def _pair(merge) -> bytes:
@@ -95,32 +101,42 @@ class Codec:
     def ids(self, fragment: bytes) -> bytes:
         return self._merge.encode_to_numpy(fragment.decode(), allowed_special="all").tobytes()
 
+    def space_ids(self, run: str) -> bytes:
+        return self._whole.encode_to_numpy(run).tobytes()
+
 
 @lru_cache(maxsize=2)
 def codec(vocabulary: str) -> Codec:
     return Codec(vocabulary)
 
 
-def fragments(text: bytes, cuts: np.ndarray) -> Iterator[bytes]:
-    """A text in pieces that end at forced cuts."""
-    run, first = np.frombuffer(text, np.uint8), 0
-    while len(text) - first > FRAGMENT_BYTES:
-        low = first + FRAGMENT_BYTES
-        for last in range(low, len(text), FRAGMENT_BYTES):
-            near = run[last - 1 : last + FRAGMENT_BYTES]
-            found = np.flatnonzero(cuts[near[:-1].astype(np.uint16) << 8 | near[1:]])
-            if len(found):
-                yield text[first : last + int(found[0])]
-                first = last + int(found[0])
-                break
-        else:
-            break
-    yield text[first:]
+def fragments(text: bytes, cuts: np.ndarray) -> list[bytes]:
+    """A text in pieces of about FRAGMENT_BYTES that end at forced cuts."""
+    run = np.frombuffer(text, np.uint8)
+    if len(run) <= FRAGMENT_BYTES:
+        return [text]
+    allowed = np.flatnonzero(cuts[run[:-1].astype(np.uint16) << 8 | run[1:]]) + 1
+    wanted = np.searchsorted(allowed, np.arange(FRAGMENT_BYTES, len(run), FRAGMENT_BYTES))
+    at = [0, *allowed[np.unique(wanted[wanted < len(allowed)])].tolist(), len(run)]
+    return [text[i:j] for i, j in zip(at, at[1:])]
 
 
 def encode_text(text: bytes, by: Codec) -> bytes:
-    """Token ids of a UTF-8 text, as little-endian unsigned 32-bit integers."""
-    return b"".join(map(by.ids, fragments(text, by.cuts)))
+    """Token ids of a UTF-8 text, as little-endian unsigned 32-bit integers.
+
+    A long run of white space would exhaust the stack of the word pattern.  All of it but the
+    last character is one word, and all of it is if the text ends or a special token follows.
+    """
+    if len(text) < LONG_SPACE or not (runs := list(_LONG_SPACES.finditer(whole := text.decode()))):
+        return b"".join(map(by.ids, fragments(text, by.cuts)))
+    out, first = [], 0
+    for run in runs:
+        last = run.end()
+        if last < len(whole) and not whole.startswith(by.special, last):
+            last -= 1
+        out += [*map(by.ids, fragments(whole[first : run.start()].encode(), by.cuts)), by.space_ids(whole[run.start() : last])]
+        first = last
+    return b"".join([*out, *map(by.ids, fragments(whole[first:].encode(), by.cuts))])
 
 
 def encode_texts(texts: pa.Array, vocabulary: str) -> list[bytes]:

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from colloquy.llm import bpe, token_files
@@ -37,6 +38,27 @@ def test_fragments_encode_like_the_whole_text(monkeypatch, vocabulary, library):
     assert several > 5_000
 
 
+@pytest.mark.parametrize("space", [" ", "\t", "\n", " \n", "\u3000"])
+@pytest.mark.parametrize("around", [("", ""), ("", "x"), ("word", " x's")])
+def test_long_white_space(vocabulary, library, space, around):
+    text = around[0] + space * (2_000_000 // len(space)) + around[1]
+    assert bpe.encode_text(text.encode(), bpe.codec(vocabulary)) == ids(library, text)
+
+
+def test_white_space_of_any_length(monkeypatch, vocabulary, library):
+    monkeypatch.setattr(bpe, "LONG_SPACE", 3)
+    monkeypatch.setattr(bpe, "_LONG_SPACES", regex.compile(r"\p{White_Space}{3,}"))
+    rng, by = random.Random(2), bpe.codec(vocabulary)
+    for _ in range(20_000):
+        text = "".join(rng.choices([*PIECES, " ", "\n", " ", "\t"], k=rng.randint(0, 14)))
+        assert bpe.encode_text(text.encode(), by) == ids(library, text), repr(text)
+
+
+def test_most_documents_are_split(spark, sf001, vocabulary):
+    texts = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
+    assert sum(len(bpe.fragments(t.encode(), bpe.codec(vocabulary).cuts)) > 1 for t in texts) > len(texts) / 2
+
+
 def test_encode_and_decode_equal_the_library(docs, rows, empty, vocabulary, library):
     found = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
     want = [(i, ids(library, t), t or "") for i, t in rows]
