@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -58,6 +58,11 @@ def token_table(vocabulary: str) -> list[bytes]:
     return [table.get(i, b"") for i in range(max(table) + 1)]
 
 
+@lru_cache(maxsize=2)
+def _spelling(vocabulary: str) -> list[bytes]:
+    return token_table(vocabulary)
+
+
 def forced_cuts(tokens: list[bytes]) -> np.ndarray:
     """For each pair of bytes (256 * left + right), whether a text may be cut between them.
 
@@ -82,16 +87,16 @@ class Codec:
         first = spec["pre_tokenizer"] or {}
         if spec["normalizer"] or first.get("type") != "ByteLevel" or first["add_prefix_space"] or not first["use_regex"]:
             raise ValueError("a byte-level tokenizer without normalizer and prefix space is needed")
-        self.tokens = token_table(vocabulary)
-        self.cuts = forced_cuts(self.tokens)
+        tokens = _spelling(vocabulary)
+        self.cuts = forced_cuts(tokens)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = tuple(special)
-        ranks = {self.tokens[i]: i for i in spec["model"]["vocab"].values() if i not in special.values()}
+        ranks = {tokens[i]: i for i in spec["model"]["vocab"].values() if i not in special.values()}
         made = [ranks[self._pair(m)] for m in spec["model"]["merges"]]
         if made != sorted(made):
             raise ValueError("ids must follow the order of the merges")
         self._merge = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
-        self._whole = tiktoken.Encoding("one word", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self._ranks = ranks
 
     @staticmethod
     def _pair(merge) -> bytes:
@@ -102,7 +107,9 @@ class Codec:
         return self._merge.encode_to_numpy(fragment.decode(), allowed_special="all").tobytes()
 
     def space_ids(self, run: str) -> bytes:
-        return self._whole.encode_to_numpy(run).tobytes()
+        """Token ids of a run that is one word.  It is rare, so its encoder is not kept."""
+        whole = tiktoken.Encoding("one word", pat_str=r"[\s\S]+", mergeable_ranks=self._ranks, special_tokens={})
+        return whole.encode_to_numpy(run).tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -145,6 +152,28 @@ def encode_texts(texts: pa.Array, vocabulary: str) -> list[bytes]:
     return [encode_text(text or b"", by) for text in texts.cast(pa.binary()).to_pylist()]
 
 
+def _encoded(batches: Iterable[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    for part in portions(batches, "text"):
+        ids = encode_texts(part["text"], vocabulary)
+        yield pa.record_batch([
+            part["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+        ], names=["doc_id", "n_tokens", "token_ids"])
+
+
+def _decoded(batches: Iterable[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    spelled = _spelling(vocabulary).__getitem__
+    for part in portions(batches, "token_ids"):
+        texts = [
+            b"".join(map(spelled, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
+            for ids in part["token_ids"].to_pylist()
+        ]
+        yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "n_tokens", "token_ids", "decoded"])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Token ids of every text: (doc_id, n_tokens, token_ids), one row per input row.
 
@@ -154,15 +183,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     ignored; an empty table gives an empty result.
     """
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in portions(batches, "text"):
-            ids = encode_texts(part["text"], sent.value)
-            yield pa.record_batch([
-                part["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-            ], names=["doc_id", "n_tokens", "token_ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ENCODED)
+    return _texts(docs).mapInArrow(lambda batches: _encoded(batches, sent.value), ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -172,23 +193,19 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     come from encoding a text.  Null ids decode to an empty text.
     """
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    return encoded.select("doc_id", "n_tokens", "token_ids").mapInArrow(lambda batches: _decoded(batches, sent.value), DECODED)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in portions(batches, "token_ids"):
-            spelled = codec(sent.value).tokens.__getitem__
-            texts = [
-                b"".join(map(spelled, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
-                for ids in part["token_ids"].to_pylist()
-            ]
-            yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "n_tokens", "token_ids", "decoded"])
 
-    return encoded.select("doc_id", "n_tokens", "token_ids").mapInArrow(run, DECODED)
+def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """The same as decoding what `encode` returns, with one Python worker a task instead of two."""
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    return _texts(docs).mapInArrow(lambda batches: _decoded(_encoded(batches, sent.value), sent.value), DECODED)
 
 
 def round_trip_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Per document, the number of tokens and SHA-256 digests of the ids and of the text
     decoded from them, to compare encodings without moving them."""
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return round_trip(docs, vocabulary).select(
         "doc_id", "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -47,8 +47,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text decoded from them."""
-    vocabulary = bpe.read_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.round_trip(docs, bpe.read_vocabulary())
 
 
 STAGES = [
