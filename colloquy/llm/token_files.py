@@ -23,6 +23,9 @@ from colloquy.llm import bpe
 from colloquy.llm.columns import portions
 from colloquy.session import scratch_path
 
+#: Bytes of text in a part of the file, which one task encodes, and in a block of it.
+PART_BYTES, BLOCK_BYTES = 12 << 20, 1 << 20
+
 STAGED = "part int, before long, doc_ids array<long>, counts array<long>, ids binary"
 BLOCKS = "part int, start long, doc_ids array<long>, counts array<long>, control binary, data binary"
 DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
@@ -56,7 +59,7 @@ def _stage(ordered: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        for docs in portions(batches, "text"):
+        for docs in portions(batches, "text", BLOCK_BYTES):
             ids = [x + end for x in bpe.encode_texts(docs["text"], sent.value)]
             counts = [len(x) // 4 for x in ids]
             yield pa.RecordBatch.from_pylist([{
@@ -103,7 +106,9 @@ def write_token_file(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     tie = F.xxhash64("text")
-    ordered = rows.repartitionByRange("doc_id", tie).sortWithinPartitions("doc_id", tie)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
+    ordered = rows.repartitionByRange(parts, "doc_id", tie).sortWithinPartitions("doc_id", tie)
     staged_path = scratch_path(spark, "encoded")
     _stage(ordered, vocabulary, end_id).write.parquet(staged_path)
     staged = spark.read.schema(STAGED).parquet(staged_path)
