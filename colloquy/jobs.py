@@ -414,6 +414,10 @@ def search_index(spark: SparkSession, root: str) -> DataFrame:
     return search.publish_search_index(_forum(spark, root), scratch_path(spark, "search_index"))
 
 
+def search_questions(spark: SparkSession, root: str) -> DataFrame:
+    return search.search_imported_titles(_forum(spark, root), scratch_path(spark, "search_questions"))
+
+
 def question_history(spark: SparkSession, root: str) -> DataFrame:
     return changes.question_history(_forum(spark, root))
 
