@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from colloquy.operators import (
-    activity, communities, engagement, influence, integrity, lookups, names, pages, recommend, relations, search, similarity,
-    sketches, threads, trends, visits,
+    activity, communities, engagement, forecast, influence, integrity, lookups, names, pages, recommend, relations, rings,
+    search, similarity, sketches, threads, trends, visits,
 )
-from colloquy.plans import changes, publish, refresh, snapshot
+from colloquy.plans import accounts, changes, publish, refresh, snapshot
 from colloquy.session import scratch_path
 from colloquy.streaming import activity as hourly
 from colloquy.streaming import counts, leaderboard, saves
@@ -311,6 +311,10 @@ def import_likes(spark: SparkSession, root: str) -> DataFrame:
     return publish.load_import(_forum(spark, root), scratch_path(spark, "import_likes"), "like_imports")
 
 
+def close_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.close_accounts(_forum(spark, root), scratch_path(spark, "close_accounts"), [1, 2, 3])
+
+
 def clean_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.publish_clean_snapshot(_forum(spark, root), scratch_path(spark, "clean_snapshot"))
 
@@ -386,6 +390,10 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     return visits.user_sessions(_forum(spark, root))
 
 
+def return_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.return_forecast(_forum(spark, root))
+
+
 def stream_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
     return hourly.run_hourly_activity(spark, root, scratch_path(spark, "stream_hourly_activity"))
 
@@ -432,6 +440,10 @@ def similar_users(spark: SparkSession, root: str) -> DataFrame:
     return similarity.similar_users(_forum(spark, root), 5)
 
 
+def voting_rings(spark: SparkSession, root: str) -> DataFrame:
+    return rings.voting_rings(_forum(spark, root))
+
+
 # --- recommendations and the scheduled refresh ---
 
 def question_recommendations(spark: SparkSession, root: str) -> DataFrame:

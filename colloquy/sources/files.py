@@ -38,31 +38,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small text file, used for commit markers."""
+def make_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+    fs.mkdirs(p)
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
     fs, p = _fs_and_path(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+    fs.create(p, False).close()
 
 
 def join(*parts: str) -> str:

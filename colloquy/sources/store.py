@@ -10,16 +10,25 @@ Readers take the highest N whose folder holds `_SUCCESS`, so a write that fails
 half-way never becomes visible and older versions stay readable.  A forum that
 has never been written through the store is read from its raw export,
 `<root>/<table>.parquet`, which counts as version 0.
+
+A job that changes several tables publishes them together, under one number that is new to
+all of them.  `<root>/_together/v=<N>/` names that number from the start and gets its own
+`_SUCCESS` last.  Until then readers pass over every version of that number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colloquy import schema as S
 from colloquy.sources import files
 
+TOGETHER = "_together"
+
 
 class SchemaMismatch(ValueError):
     """A stored file does not have the declared column names and types."""
@@ -35,10 +44,11 @@ def export_path(root: str, table: str) -> str:
 
 def versions(spark: SparkSession, root: str, table: str) -> list[int]:
     """Complete versions of `table` under `root`, ascending."""
-    found = []
+    complete = lambda folder, name: files.exists(spark, files.join(folder, name, "_SUCCESS"))
+    groups, found = set(files.list_names(spark, files.join(root, TOGETHER))), []
     for name in files.list_names(spark, table_dir(root, table)):
-        if name.startswith("v=") and name[2:].isdigit():
-            if files.exists(spark, files.join(table_dir(root, table), name, "_SUCCESS")):
+        if name.startswith("v=") and name[2:].isdigit() and complete(table_dir(root, table), name):
+            if name not in groups or complete(files.join(root, TOGETHER), name):
                 found.append(int(name[2:]))
     return sorted(found)
 
@@ -87,13 +97,25 @@ def next_version(spark: SparkSession, root: str, table: str) -> int:
     """One more than the highest version folder, complete or not, so that a half-written
     version never stands in the way.
 
-    The numbers of the table's logs count as used, too.  A log that a stopped run left behind
-    can therefore never meet a version that another job publishes later.
+    The numbers of the table's logs count as used, too, and so do those of tables published
+    together.  What a stopped run left behind can therefore never meet a version that another
+    job publishes later.
     """
-    names = [n for t in (table, *S.logs_of(table)) for n in files.list_names(spark, table_dir(root, t))]
+    names = [n for t in (table, TOGETHER, *S.logs_of(table)) for n in files.list_names(spark, table_dir(root, t))]
     return max((int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()), default=0) + 1
 
 
+@contextmanager
+def together(spark: SparkSession, root: str, tables: Iterable[str]) -> Iterator[int]:
+    """A version number for several tables.  What is published under it inside the block
+    becomes visible at once when the block ends, and never if it fails."""
+    number = max(next_version(spark, root, t) for t in tables)
+    group = files.join(root, TOGETHER, f"v={number}")
+    files.make_folder(spark, group)
+    yield number
+    files.create_empty(spark, files.join(group, "_SUCCESS"))
+
+
 def publish(df: DataFrame, root: str, table: str, version: int | None = None) -> str:
     """Write `df` as a new version of `table` and return its path.
 
