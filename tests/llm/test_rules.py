@@ -1,5 +1,6 @@
 """Quality rules, licence signatures and sharding over small tables, and the pipeline."""
 
+import random
 import re
 from collections import Counter
 
@@ -56,6 +57,20 @@ def test_license_signatures(spark, docs, rows, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_places_of_base_phrases(spark):
+    rng, phrases = random.Random(8), {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    pieces = [*phrases, "cc", "BY", "General public", "license", "All Rights", "reserved", "é", "x"]
+    texts = [rng.choice([" ", "-", ".\n", " _ "]).join(rng.choices(pieces, k=rng.randint(0, 30))) for _ in range(150)] + ["x " * 300_000 + "CC BY"]
+    want = []
+    for doc, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [(i, label) for phrase, label in phrases.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+        first, last = (min(places)[0], max(places)[0]) if places else (None, None)
+        want.append((doc, len(words), len(places), first, last, ",".join(sorted({label for _, label in places}))))
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(tuple(r)[:6] for r in found.collect()) == want
+
+
 def test_lookup_table():
     names = [f"s{i}" for i in range(10)]
     table = sharding.fill_table(names, 997)
