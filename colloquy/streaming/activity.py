@@ -25,7 +25,7 @@ TABLE = "hourly_activity"
 HOURLY = "hour timestamp, likes long, follows long, replies long"
 
 
-def start_hourly_activity(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_trigger: int = 1,
+def start_hourly_activity(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_trigger: int | None = None,
                           trigger: dict | None = None) -> StreamingQuery:
     """Stream the time tables landing in `source` into the hourly table under `root`."""
     streams = [
@@ -39,15 +39,20 @@ def start_hourly_activity(spark: SparkSession, source: str, root: str, checkpoin
     counts = once.groupBy(hour.alias("hour")).agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in ACTIVITY])
 
     def publish(changed: DataFrame, epoch: int) -> None:
-        """Version epoch + 1 is the version before it with the changed hours replaced."""
-        spark = changed.sparkSession
+        """Version epoch + 1 is the version before it with the changed hours replaced.
+
+        The hours are few and go into one file, but only after an exchange, which leaves the
+        state they come from to all tasks.  They are kept, so that the state is updated once.
+        """
+        spark, changed = changed.sparkSession, changed.repartition(1).persist()
         earlier = [n for n in store.versions(spark, root, TABLE) if n <= epoch]
         path = lambda n: files.join(store.table_dir(root, TABLE), f"v={n}")
         hours = changed
         if earlier:
             kept = spark.read.schema(HOURLY).parquet(path(earlier[-1])).join(changed.select("hour"), "hour", "left_anti")
             hours = kept.unionByName(changed)
-        hours.coalesce(1).write.mode("overwrite").parquet(path(epoch + 1))
+        hours.repartition(1).write.mode("overwrite").parquet(path(epoch + 1))
+        changed.unpersist()
 
     return (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

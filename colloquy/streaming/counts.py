@@ -22,17 +22,24 @@ from colloquy.sources import files, store
 
 LINK_COUNT = {"question_likes": "num_likes", "question_follows": "num_follows"}
 LINK_USERS = {"question_likes": "likers", "question_follows": "followers"}
+#: Size of the files that one micro-batch reads, unless it is bounded by their number.
+BYTES_PER_TRIGGER = 128 * 2**20
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int | None = None) -> DataFrame:
     """Rows of `table` read as a stream from the parquet files landing in `folder`.
 
+    Every micro-batch has a fixed cost, so it takes as many files as make up BYTES_PER_TRIGGER:
+    a table that arrives in many small files needs no more of them than one in a few large files.
+    `files_per_trigger` bounds their number instead.
+
     A table stored as a folder of files, or as published versions, is read from that folder.
     Otherwise `pattern` picks the table's files when the folder holds other files too
     (default: `<table>*.parquet`).
     """
-    reader = spark.readStream.schema(S.ALL_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    reader = spark.readStream.schema(S.ALL_SCHEMAS[table]).option(*limit)
     stored = None if pattern else store.newest_path(spark, folder, table)
     if stored and files.is_dir(spark, stored):
         return reader.parquet(stored)
@@ -48,7 +55,7 @@ def _epoch_writer(out: str, name: str):
 
 
 def start_link_counts(spark: SparkSession, source: str, table: str, out: str, checkpoint: str,
-                      files_per_trigger: int = 1, trigger: dict | None = None) -> list[StreamingQuery]:
+                      files_per_trigger: int | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
     """Start the two streams that keep `table`'s per-question counts under `out`.
 
     `source` is the folder the table's files land in.

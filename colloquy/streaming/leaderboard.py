@@ -12,10 +12,11 @@ from colloquy.streaming.counts import _epoch_writer, current_counts, table_strea
 
 
 def _leaders(questions: DataFrame, counts: DataFrame, n: int) -> DataFrame:
-    ranked = questions.select("id", "title").join(
-        counts.select(F.col("question_id").alias("id"), "num_likes"), "id", "inner"
-    )
-    return top_n(ranked, n, [F.col("num_likes").desc(), F.col("id").asc()])
+    """The top n; titles are joined for these only, not for every question."""
+    known = counts.select(F.col("question_id").alias("id"), "num_likes").join(questions.select("id"), "id", "left_semi")
+    top = top_n(known, n, [F.col("num_likes").desc(), F.col("id").asc()])
+    titled = questions.select("id", "title").join(F.broadcast(top), "id")
+    return titled.select("rank", "id", "title", "num_likes").repartition(1).sortWithinPartitions("rank")
 
 
 def start_most_liked(spark: SparkSession, source: str, questions: DataFrame, out: str, checkpoint: str,
