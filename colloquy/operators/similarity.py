@@ -1,35 +1,24 @@
 """Overlap between liked sets: questions liked by the same users, and users who like
 the same questions.
 
-Both need, for pairs of members (questions, or users), the number of items (users,
-or questions) they share: the product of the member-by-item incidence matrix with its
-transpose.  The product is computed in blocks, as a distributed block matrix product:
-members are hashed into B blocks, every incidence row is sent to the B block pairs
-that involve its block, and each block pair is one task that multiplies its two
-slices with numpy, accumulating shared counts in a dense block of at most
-`block_size`^2 cells.  No pair of members ever becomes a Spark row unless it is part
-of the answer: the tasks emit only qualifying pairs (co-liked questions) or each
-member's k best candidates within the block (similar users), which Spark then merges.
-An item shared by most members (one question liked by nearly everyone) costs the same
-as any other inside the dense block, instead of a quadratic number of rows in one
-task.  Within a task, items are processed in chunks so the temporary pair arrays stay
-bounded.
+Counting what every two questions (or users) share takes a row for each user (or question)
+they have in common.  A user who likes a large part of the forum, or a question that most of
+it likes, would alone make a row for nearly every pair.  Both queries leave such members out
+while they look for pairs, and count them exactly afterwards.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from colloquy.functions.chains import _persist
 from colloquy.functions.ranking import check_n
 from colloquy.operators.ranking_helpers import top_k_per
 from colloquy.sources.forum import Forum
 
-BLOCK_SIZE = 1024
-PAIRS_PER_STEP = 8_000_000
+#: The most liked questions, which are kept as one bit each per user instead of being paired.
+TOP_QUESTIONS = 6
 
 
 def liked_pairs(forum: Forum) -> DataFrame:
@@ -40,131 +29,86 @@ def liked_pairs(forum: Forum) -> DataFrame:
     return likes.join(forum.ids("questions").withColumnRenamed("id", "question_id"), "question_id", "left_semi")
 
 
-def _blocks(incidence: DataFrame, member: str, block_size: int) -> int:
-    members = incidence.select(member).distinct().count()
-    return max(1, -(-members // block_size))
-
-
-def _to_block_pairs(incidence: DataFrame, member: str, item: str, size: str, n_blocks: int) -> DataFrame:
-    """Each (member, item, size) row, tagged with its block and sent to every block pair
-    (bi <= bj) that involves that block."""
-    rows = incidence.select(
-        F.col(member).alias("m"), F.col(item).alias("i"), F.col(size).alias("n"),
-        F.pmod(F.xxhash64(F.col(member)), F.lit(n_blocks)).cast("int").alias("blk"),
-    )
-    rows = rows.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    return rows.select(
-        "m", "i", "n", "blk",
-        F.least("blk", "_k").alias("bi"), F.greatest("blk", "_k").alias("bj"),
-    )
-
-
-def _shared_counts(pdf: pd.DataFrame):
-    """For one block pair: member ids and sizes of both sides, and the dense shared counts."""
-    bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-    left = pdf[pdf["blk"] == bi]
-    right = left if bi == bj else pdf[pdf["blk"] == bj]
-    lm, li = np.unique(left["m"].to_numpy(), return_inverse=True)
-    rm, ri = np.unique(right["m"].to_numpy(), return_inverse=True)
-    ln = pd.Series(left["n"].to_numpy(), index=left["m"].to_numpy()).groupby(level=0).first().reindex(lm).to_numpy()
-    rn = pd.Series(right["n"].to_numpy(), index=right["m"].to_numpy()).groupby(level=0).first().reindex(rm).to_numpy()
-    counts = np.zeros(len(lm) * len(rm), dtype=np.int64)
-    lf = pd.DataFrame({"i": left["i"].to_numpy(), "a": li.astype(np.int64)})
-    rf = pd.DataFrame({"i": right["i"].to_numpy(), "b": ri.astype(np.int64)})
-    lsize = lf.groupby("i").size()
-    rsize = rf.groupby("i").size()
-    work = (lsize * rsize.reindex(lsize.index).fillna(0)).astype(np.int64)
-    work = work[work > 0]
-    # Items in chunks of bounded pair count; a single huge item is one chunk on its own.
-    chunk_id = (work.cumsum() // PAIRS_PER_STEP).to_numpy()
-    for c in np.unique(chunk_id):
-        items = work.index[chunk_id == c]
-        pairs = lf[lf["i"].isin(items)].merge(rf[rf["i"].isin(items)], on="i")
-        counts += np.bincount(pairs["a"].to_numpy() * len(rm) + pairs["b"].to_numpy(), minlength=len(counts))
-    return bi == bj, lm, ln, rm, rn, counts.reshape(len(lm), len(rm))
-
-
-def _pairs_at_least(min_common: int):
-    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
-        same, lm, ln, rm, rn, c = _shared_counts(pdf)
-        a, b = np.nonzero(c >= min_common)
-        if same:
-            keep = a < b
-            a, b = a[keep], b[keep]
-        ida, idb = lm[a], rm[b]
-        shared = c[a, b]
-        union = ln[a] + rn[b] - shared
-        return pd.DataFrame({
-            "question_a": np.minimum(ida, idb), "question_b": np.maximum(ida, idb),
-            "common_users": shared.astype(np.int64), "jaccard": shared / union,
-        })
-    return emit
-
-
-_CO_LIKED = T.StructType([
-    T.StructField("question_a", T.LongType()), T.StructField("question_b", T.LongType()),
-    T.StructField("common_users", T.LongType()), T.StructField("jaccard", T.DoubleType()),
-])
-
-
-def co_liked_questions(forum: Forum, min_common: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Question pairs (a < b) liked by at least `min_common` of the same users, with Jaccard.
-
-    Questions with fewer than `min_common` likers cannot qualify and are dropped first.
+def co_liked_questions(forum: Forum, min_common: int = 5) -> DataFrame:
+    """Question pairs (a < b) liked by at least `min_common` >= 1 of the same users, with Jaccard.
+
+    All users are ranked by how much they like, and each question puts its busiest
+    `min_common` - 2 likers aside.  Of the users that two questions share, at most that many
+    are aside for either: the order is the same for both, so those of one question include
+    the other's.  A pair that qualifies therefore shares two of the remaining likers.  Only
+    the few pairs that do are then checked for the likers put aside.
     """
+    if min_common < 1:
+        raise ValueError("min_common must be at least 1")
+    aside = max(min_common - 2, 0)
     likes = liked_pairs(forum)
-    sizes = likes.groupBy("question_id").agg(F.count(F.lit(1)).alias("_n"))
-    eligible = likes.join(sizes.where(F.col("_n") >= min_common), "question_id", "inner")
-    n_blocks = _blocks(eligible, "question_id", block_size)
-    pairs = _to_block_pairs(eligible, "question_id", "user_id", "_n", n_blocks)
-    return pairs.groupBy("bi", "bj").applyInPandas(_pairs_at_least(min_common), _CO_LIKED)
-
-
-def _best_k(k: int):
-    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
-        same, lm, ln, rm, rn, c = _shared_counts(pdf)
-        parts = []
-        sides = [(lm, ln, rm, rn, c)] if same else [(lm, ln, rm, rn, c), (rm, rn, lm, ln, c.T)]
-        for own, own_n, other, other_n, counts in sides:
-            a, b = np.nonzero(counts)
-            if same:
-                keep = a != b
-                a, b = a[keep], b[keep]
-            shared = counts[a, b]
-            sim = shared / (own_n[a] + other_n[b] - shared)
-            other_ids = other[b]
-            order = np.lexsort((other_ids, -sim, a))
-            a, sim, other_ids, shared = a[order], sim[order], other_ids[order], shared[order]
-            first = np.r_[True, a[1:] != a[:-1]]
-            start = np.maximum.accumulate(np.where(first, np.arange(len(a)), 0))
-            pos = np.arange(len(a)) - start
-            take = pos < k
-            parts.append(pd.DataFrame({
-                "user_id": own[a[take]], "other_user_id": other_ids[take],
-                "similarity": sim[take], "shared": shared[take].astype(np.int64),
-            }))
-        return pd.concat(parts, ignore_index=True)
-    return emit
-
-
-_CANDIDATES = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("other_user_id", T.LongType()),
-    T.StructField("similarity", T.DoubleType()), T.StructField("shared", T.LongType()),
-])
-
-
-def similar_users(forum: Forum, k: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
+    busy = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("_likes"))
+    order = Window.partitionBy("question_id").orderBy(F.desc("_likes"), "user_id")
+    ranked = _persist(likes.join(busy, "user_id").select("question_id", "user_id", F.row_number().over(order).alias("_r")))
+    questions = ranked.groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.collect_list(F.when(F.col("_r") <= aside, F.col("user_id"))).alias("_aside")
+    ).where(F.col("_n") >= min_common)
+    rest = ranked.where(F.col("_r") > aside)
+    left, right = (rest.select("user_id", F.col("question_id").alias(q)) for q in ("question_a", "question_b"))
+    pairs = left.join(right, "user_id").where("question_a < question_b").groupBy("question_a", "question_b").agg(
+        F.count(F.lit(1)).alias("_common")
+    ).where(F.col("_common") >= min_common - aside)
+    for q in ("a", "b"):
+        pairs = pairs.join(questions.select(F.col("question_id").alias(f"question_{q}"), F.col("_n").alias(f"_n{q}"), F.col("_aside").alias(f"_aside_{q}")), f"question_{q}")
+    # Does b have the likers that a put aside, and a those that only b did?
+    asked = lambda users, question: F.transform(users, lambda u: F.struct(F.col(question).alias("question_id"), u.alias("user_id")))
+    checks = F.concat(asked(F.col("_aside_a"), "question_b"), asked(F.array_except("_aside_b", "_aside_a"), "question_a"))
+    checked = pairs.select("question_a", "question_b", "_common", "_na", "_nb", F.explode_outer(checks).alias("_c")).select("*", "_c.*")
+    checked = checked.join(ranked.select("question_id", "user_id", F.lit(1).alias("_more")), ["question_id", "user_id"], "left")
+    common = checked.groupBy("question_a", "question_b", "_common", "_na", "_nb").agg(F.count("_more").alias("_more"))
+    common = common.withColumn("common_users", F.col("_common") + F.col("_more")).where(F.col("common_users") >= min_common)
+    return common.select("question_a", "question_b", "common_users", (F.col("common_users") / (F.col("_na") + F.col("_nb") - F.col("common_users"))).alias("jaccard"))
+
+
+def similar_users(forum: Forum, k: int = 5) -> DataFrame:
     """For each user with likes, the k users whose liked questions overlap most (Jaccard),
-    ties broken by the lower other user id."""
+    ties broken by the lower other user id.
+
+    Users who share more than the TOP_QUESTIONS meet through the other questions.  Among those
+    who share nothing else, only which top questions they like and how many questions in all
+    decides.  The best k + 1 for every such kind of user then hold the best k for each user of
+    the kind, who may be one of them.
+    """
     check_n(k)
     likes = liked_pairs(forum).join(forum.ids("users").withColumnRenamed("id", "user_id"), "user_id", "left_semi")
-    sizes = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    rows = likes.join(sizes, "user_id", "inner")
-    n_blocks = _blocks(rows, "user_id", block_size)
-    pairs = _to_block_pairs(rows, "user_id", "question_id", "_n", n_blocks)
-    candidates = pairs.groupBy("bi", "bj").applyInPandas(_best_k(k), _CANDIDATES)
-    top = top_k_per(candidates, "user_id", [F.col("similarity").desc(), F.col("other_user_id").asc()], k)
-    return top.select("user_id", "rank", "other_user_id", "similarity", "shared")
+    counted = likes.groupBy("question_id").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "question_id")
+    top = [r.question_id for r in counted.limit(TOP_QUESTIONS).collect()]
+    bit = F.lit(0)
+    for i, question in enumerate(top):
+        bit = F.when(F.col("question_id") == question, F.lit(1 << i)).otherwise(bit)
+    users = likes.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("n"), F.sum(bit).cast("short").alias("top"))
+
+    def similarity(rows: DataFrame, others: int | F.Column) -> DataFrame:
+        """With `shared`: `others` and the top questions that both like; and its share of all they like."""
+        shared = F.bit_count(F.col("top").bitwiseAND(F.col("other_top"))) + others
+        rows = rows.withColumn("shared", shared.cast("long"))
+        return rows.withColumn("similarity", F.col("shared") / (F.col("n") + F.col("other_n") - F.col("shared")))
+
+    best = [F.desc("similarity"), F.asc("other_user_id")]
+    found = ["user_id", "other_user_id", "similarity", "shared"]
+    rest = likes.where(~F.col("question_id").isin(top)).join(users, "user_id")
+    liked_by = rest.groupBy("question_id").agg(F.collect_list(F.struct("user_id", "n", "top")).alias("_u")).where(F.size("_u") > 1)
+    # Three plain lists take a third of the space of a list of rows.
+    liked_by = liked_by.select("question_id", F.col("_u.user_id").alias("_ids"), F.col("_u.n").alias("_ns"), F.col("_u.top").alias("_tops"))
+    met = rest.join(liked_by, "question_id").drop("question_id").repartition("user_id").select("*", F.posexplode("_ids").alias("_i", "other_user_id"))
+    met = met.where("user_id <> other_user_id").select("user_id", "n", "top", "other_user_id", F.col("_ns")[F.col("_i")].alias("other_n"), F.col("_tops")[F.col("_i")].alias("other_top"))
+    met = met.groupBy(*met.columns).agg(F.count(F.lit(1)).alias("_others"))
+    near = top_k_per(similarity(met, F.col("_others")).select(found), "user_id", best, k).select(found)
+
+    kinds = users.where("top > 0").select("n", "top").distinct()
+    first = top_k_per(users.where("top > 0"), "top", [F.asc("n"), F.asc("user_id")], k + 1)
+    first = first.select(F.col("user_id").alias("other_user_id"), F.col("n").alias("other_n"), F.col("top").alias("other_top"))
+    ranked = similarity(kinds.crossJoin(F.broadcast(first)), F.lit(0)).where("shared > 0").withColumn("_kind", F.struct("n", "top"))
+    ranked = top_k_per(ranked, "_kind", best, k + 1).groupBy("n", "top").agg(F.collect_list(F.struct(found[1:])).alias("_best"))
+    popular = users.join(ranked, ["n", "top"]).select("user_id", F.inline("_best")).where("user_id <> other_user_id")
+
+    both = near.unionByName(popular).groupBy("user_id", "other_user_id").agg(F.max(F.struct("similarity", "shared")).alias("_s"))
+    return top_k_per(both.select("user_id", "other_user_id", "_s.*"), "user_id", best, k).select("user_id", "rank", "other_user_id", "similarity", "shared")
 
 
 # --- Reference SQL (DuckDB). ---
