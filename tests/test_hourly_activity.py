@@ -56,3 +56,12 @@ def test_a_stop_while_publishing_loses_nothing(spark, tmp_path, monkeypatch):
     except Exception as error:  # the stream reports the stop
         assert "stopped" in str(error)
     assert run(spark, source, root, checkpoint) == [("2026-05-04 09:00:00", 1, 1, 1), ("2026-05-04 11:00:00", 1, 1, 1)]
+
+
+def test_small_files_make_one_version(spark, tmp_path):
+    source, root, checkpoint = (str(tmp_path / n) for n in ("in", "out", "checkpoint"))
+    for table in S.TIME_SCHEMAS:
+        for name in range(3):
+            land(spark, source, table, name, [(name, at(4, 9)), (9, at(4, 9))])
+    assert run(spark, source, root, checkpoint) == [("2026-05-04 09:00:00", 4, 4, 4)]
+    assert store.versions(spark, root, activity.TABLE) == [1]
