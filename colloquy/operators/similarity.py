@@ -19,6 +19,8 @@ from colloquy.sources.forum import Forum
 
 #: The most liked questions, which are kept as one bit each per user instead of being paired.
 TOP_QUESTIONS = 6
+#: Pairs of users that one task counts.
+PAIRS_PER_TASK = 2_000_000
 
 
 def liked_pairs(forum: Forum) -> DataFrame:
@@ -78,6 +80,7 @@ def similar_users(forum: Forum, k: int = 5) -> DataFrame:
     likes = liked_pairs(forum).join(forum.ids("users").withColumnRenamed("id", "user_id"), "user_id", "left_semi")
     counted = likes.groupBy("question_id").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "question_id")
     top = [r.question_id for r in counted.limit(TOP_QUESTIONS).collect()]
+    pairs = counted.where(~F.col("question_id").isin(top)).agg(F.sum(F.col("_n") * F.col("_n"))).first()[0] or 0
     bit = F.lit(0)
     for i, question in enumerate(top):
         bit = F.when(F.col("question_id") == question, F.lit(1 << i)).otherwise(bit)
@@ -95,7 +98,7 @@ def similar_users(forum: Forum, k: int = 5) -> DataFrame:
     liked_by = rest.groupBy("question_id").agg(F.collect_list(F.struct("user_id", "n", "top")).alias("_u")).where(F.size("_u") > 1)
     # Three plain lists take a third of the space of a list of rows.
     liked_by = liked_by.select("question_id", F.col("_u.user_id").alias("_ids"), F.col("_u.n").alias("_ns"), F.col("_u.top").alias("_tops"))
-    met = rest.join(liked_by, "question_id").drop("question_id").repartition("user_id").select("*", F.posexplode("_ids").alias("_i", "other_user_id"))
+    met = rest.join(liked_by, "question_id").drop("question_id").repartition(1 + pairs // PAIRS_PER_TASK, "user_id").select("*", F.posexplode("_ids").alias("_i", "other_user_id"))
     met = met.where("user_id <> other_user_id").select("user_id", "n", "top", "other_user_id", F.col("_ns")[F.col("_i")].alias("other_n"), F.col("_tops")[F.col("_i")].alias("other_top"))
     met = met.groupBy(*met.columns).agg(F.count(F.lit(1)).alias("_others"))
     near = top_k_per(similarity(met, F.col("_others")).select(found), "user_id", best, k).select(found)
