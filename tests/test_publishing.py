@@ -134,3 +134,10 @@ def test_refresh_twice_changes_nothing_more(spark, sf0001, tmp_path):
         sizes.append({r.name: r.rows for r in steps if r.step == "publish"})
     assert len(sizes[0]) == 5 and sizes[0] == sizes[1]
     assert store.read_side(spark, str(tmp_path), "foreign_key_violations").isEmpty()
+
+
+def test_saves_in_small_files_are_staged_together(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/user_changes.parquet").repartition(6).write.parquet(str(tmp_path / "in" / "user_changes.parquet"))
+    saves.run_user_saves(spark, sf0001, str(tmp_path / "in"), str(tmp_path / "work"))
+    staged = tmp_path / "work" / "forum" / "_staged_user_changes"
+    assert [p.name for p in staged.iterdir() if p.name.startswith("epoch=")] == ["epoch=0"]
