@@ -33,3 +33,5 @@ def test_texts_are_not_dealt_by_what_their_rows_name(spark, sf0001, without_broa
     forum = Forum.load(spark, sf0001)
     assert keys_that_move(forum.replies.join(forum.ids("users").withColumnRenamed("id", "user_id"), "user_id"), "body") == {"user_id"}
     assert keys_that_move(snapshot.reply_feed(forum), "body") <= {"id"}
+    tables = snapshot.clean(forum).tables
+    assert keys_that_move(tables["replies"], "body") <= {"id"} and keys_that_move(tables["questions"], "body") <= {"id"}
