@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colloquy.functions.chains import _persist, connected_components
+from colloquy.operators.trends import dated_rows
 from colloquy.sources.forum import Forum
 
 
@@ -16,9 +17,8 @@ def _dated_likes(forum: Forum, window: int, min_questions: int) -> DataFrame:
     `at` counts microseconds and `cell` windows.  `late` marks the user's last
     `min_questions` - 1 questions, when the quiet ones come first.
     """
-    times = forum.table("like_times").where("created_at IS NOT NULL").select("id", F.unix_micros("created_at").alias("at"))
-    likes = forum.table("question_likes").where("question_id IS NOT NULL AND user_id IS NOT NULL")
-    likes = likes.join(times, "id").select("question_id", "user_id", "at").distinct()
+    likes = dated_rows(forum, "question_likes", "like_times").where("question_id IS NOT NULL AND user_id IS NOT NULL")
+    likes = likes.select("question_id", "user_id", F.unix_micros("created_at").alias("at")).distinct()
     likes = _persist(likes.withColumn("cell", F.floor(F.col("at") / F.lit(window + 1)).cast("long")))
     crowds = likes.groupBy("question_id", "cell").agg(F.count(F.lit(1)).cast("double").alias("_n"))
     crowds = crowds.groupBy("question_id").agg(F.sum(F.col("_n") * F.col("_n")).alias("_pairs"))

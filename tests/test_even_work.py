@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from colloquy.operators import trends
 from colloquy.plans import snapshot
 from colloquy.sources.forum import Forum
 
@@ -35,3 +36,7 @@ def test_texts_are_not_dealt_by_what_their_rows_name(spark, sf0001, without_broa
     assert keys_that_move(snapshot.reply_feed(forum), "body") <= {"id"}
     tables = snapshot.clean(forum).tables
     assert keys_that_move(tables["replies"], "body") <= {"id"} and keys_that_move(tables["questions"], "body") <= {"id"}
+
+
+def test_activity_meets_its_times_without_a_join(spark, sf0001):
+    assert "Join" not in plan_of(trends.dated_activity(Forum.load(spark, sf0001)))
