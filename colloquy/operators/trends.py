@@ -44,34 +44,49 @@ def dated_activity(forum: Forum) -> DataFrame:
     ])
 
 
+def _counts_by_day(forum: Forum) -> DataFrame:
+    """Likes, follows and replies per question and day.  Likes and follows without a user do not count."""
+    counted = dated_activity(forum).where("kind = 'replies' OR user_id IS NOT NULL")
+    return counted.groupBy("question_id", "day").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in ACTIVITY])
+
+
+def _of_known_questions(forum: Forum, rows: DataFrame) -> DataFrame:
+    return rows.join(forum.ids("questions").withColumnRenamed("id", "question_id"), "question_id", "left_semi")
+
+
 def question_activity_by_day(forum: Forum) -> DataFrame:
     """Likes, follows and replies of each question on each day that has any.
 
-    Likes and follows without a user do not count.  Rows are counted before the check that
-    the question exists, so a popular question is reduced on the map side.
+    Rows are counted before the check that the question exists, so a popular question is
+    reduced on the map side.
     """
-    counted = dated_activity(forum).where("kind = 'replies' OR user_id IS NOT NULL")
-    per_day = counted.groupBy("question_id", "day").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in ACTIVITY])
-    known = forum.ids("questions").withColumnRenamed("id", "question_id")
-    return per_day.join(known, "question_id", "left_semi")
+    return _of_known_questions(forum, _counts_by_day(forum))
 
 
 def trending_questions(forum: Forum, n: int = 10) -> DataFrame:
     """For every day with activity, the n questions that grew most from one week to the next.
 
-    `recent` covers the seven days that end with the day, `previous` the seven before.  Each
-    day's activity is added to the 14 days whose weeks include it, so quiet days cost nothing.
+    `recent` covers the seven days that end with the day, `previous` the seven before.  A day's
+    activity enters `recent` at once, moves to `previous` a week later and leaves it after
+    another.  Both are running sums of these steps, and stay the same until the next step.
     """
     if n < 0:
         raise ValueError("n must not be negative")
-    active = question_activity_by_day(forum).select("question_id", "day", (F.col("likes") + F.col("follows") + F.col("replies")).alias("_n"))
-    later = active.select("question_id", "day", "_n", F.explode(F.sequence(F.lit(0), F.lit(2 * WEEK - 1))).alias("_after"))
-    weeks = later.groupBy("question_id", F.date_add("day", F.col("_after")).alias("day")).agg(
-        F.sum(F.when(F.col("_after") < WEEK, F.col("_n")).otherwise(0)).alias("recent"),
-        F.sum(F.when(F.col("_after") >= WEEK, F.col("_n")).otherwise(0)).alias("previous"),
-    )
-    grown = weeks.withColumn("growth", F.col("recent") - F.col("previous")).where("growth > 0")
-    grown = grown.join(active.select("day").distinct(), "day", "left_semi")
+    total, none = F.col("likes") + F.col("follows") + F.col("replies"), F.lit(0).cast("long")
+    step = lambda after, recent, previous: F.struct(
+        F.date_add("day", after).alias("day"), recent.alias("recent"), previous.alias("previous"))
+    steps = F.explode(F.array(step(0, total, none), step(WEEK, -total, total), step(2 * WEEK, none, -total))).alias("_s")
+    steps = _of_known_questions(forum, _counts_by_day(forum).select("question_id", steps).select("question_id", "_s.*"))
+    by_day = Window.partitionBy("question_id").orderBy("day")
+    so_far = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    weeks = steps.select(
+        "question_id", "day", F.lead("day").over(by_day).alias("_next"),
+        *[F.sum(c).over(so_far).alias(c) for c in ("recent", "previous")],
+    ).withColumn("growth", F.col("recent") - F.col("previous")).where("growth > 0 AND _next > day")
+    grown = weeks.withColumn("day", F.explode(F.sequence("day", F.date_sub("_next", 1)))).drop("_next")
+    # One row per day of the forum's life.
+    active = steps.where("recent > 0").select("day").distinct()
+    grown = grown.join(F.broadcast(active), "day", "left_semi")
     order = Window.partitionBy("day").orderBy(F.desc("growth"), "question_id")
     top = grown.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
     titles = forum.questions.select(F.col("id").alias("question_id"), "title")
