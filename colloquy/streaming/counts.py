@@ -22,8 +22,9 @@ from colloquy.sources import files, store
 
 LINK_COUNT = {"question_likes": "num_likes", "question_follows": "num_follows"}
 LINK_USERS = {"question_likes": "likers", "question_follows": "followers"}
-#: Size of the files that one micro-batch reads, unless it is bounded by their number.
-BYTES_PER_TRIGGER = 128 * 2**20
+#: Size of the files that one micro-batch reads, unless it is bounded by their number.  Each one
+#: copies the state of all rows before it, so many small ones spend most of their time on that.
+BYTES_PER_TRIGGER = 512 * 2**20
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
